@@ -103,10 +103,11 @@ def encounter_sequence(encounters: DataFrame, readmit_days: int = 30, followup_d
     """Visit number, previous discharge, gap in days, readmission and follow-up flags per encounter.
 
     Visits are ordered by start then encounter id (nulls first) within each
-    patient; null patient ids form one group.  The gap runs from the UTC date
+    patient, and a re-sent visit tying on both by its stop, so the result is
+    reproducible; null patient ids form one group.  The gap runs from the UTC date
     of the previous stop to the UTC date of this start and may be negative.
     """
-    seq = ordered_sequence(encounters, "patient_id", "encounter_start", "encounter_id",
+    seq = ordered_sequence(encounters, "patient_id", "encounter_start", ["encounter_id", "encounter_stop"],
                            previous={"previous_encounter_stop": "encounter_stop"},
                            position="encounter_number")
     gap = F.datediff(utc_date("encounter_start"), utc_date("previous_encounter_stop"))

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 _NULL_BUCKET = -(2 ** 62)  # rows without a time sort before every day
 
 
-def ordered_sequence(df: DataFrame, key: str, time_col: str, tie_col: str,
+def ordered_sequence(df: DataFrame, key: str, time_col: str, tie_cols: list[str],
                      previous: dict[str, str] | None = None,
                      following: dict[str, str] | None = None,
                      position: str = "position", bucket_seconds: int = 86400) -> DataFrame:
-    """Number rows within ``key`` by (``time_col``, ``tie_col``), both ascending with nulls first.
+    """Number rows within ``key`` by ``time_col`` then ``tie_cols``, all ascending with nulls first.
 
     ``previous`` maps an output name to a column whose value on the row
     before is wanted (like ``lag``), ``following`` the same for the row after
@@ -29,7 +29,7 @@ def ordered_sequence(df: DataFrame, key: str, time_col: str, tie_col: str,
     """
     previous = previous or {}
     following = following or {}
-    order_key = F.struct(F.col(time_col), F.col(tie_col))
+    order_key = F.struct(F.col(time_col), *[F.col(c) for c in tie_cols])
     rows = df.withColumns({
         "_sk_null": F.col(key).isNull(),
         "_sk": F.coalesce(F.col(key).cast("string"), F.lit("")),
@@ -54,7 +54,7 @@ def ordered_sequence(df: DataFrame, key: str, time_col: str, tie_col: str,
 
     joined = rows.join(buckets, ["_sk_null", "_sk", "_sb"])
     wr = Window.partitionBy("_sk_null", "_sk", "_sb").orderBy(
-        F.col(time_col).asc_nulls_first(), F.col(tie_col).asc_nulls_first())
+        F.col(time_col).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tie_cols])
     rn = F.row_number().over(wr)
     out = joined.withColumn("_rn", rn)
     new_cols: dict[str, Column] = {position: (F.col("_boff") + F.col("_rn")).cast("int")}
