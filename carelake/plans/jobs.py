@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans.layers import DEFAULT_AS_OF, Layers
+from carelake.operators import evaluation as EV
+from carelake.operators import labels as LB
+from carelake.plans.layers import DEFAULT_AS_OF, Layers, ModelLayers
 
 
 def _layers(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> Layers:
@@ -89,3 +91,66 @@ def readmission_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readmission_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _layers(spark, data_dir).predictions
+
+
+# labels and evaluation of the rule score
+
+
+def _model_layers(spark: SparkSession, data_dir: str) -> ModelLayers:
+    return ModelLayers(spark, data_dir, DEFAULT_AS_OF)
+
+
+def encounter_readmission_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _model_layers(spark, data_dir).encounter_labels
+
+
+def patient_readmission_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _model_layers(spark, data_dir).patient_labels
+
+
+def training_set_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _model_layers(spark, data_dir).training
+
+
+def stratified_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _model_layers(spark, data_dir).split
+
+
+def class_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LB.class_balance(_model_layers(spark, data_dir).split)
+
+
+def numeric_feature_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LB.numeric_feature_matrix(_model_layers(spark, data_dir).training)
+
+
+def missing_value_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LB.missing_value_counts(_model_layers(spark, data_dir).training)
+
+
+def confusion_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return EV.confusion_matrix(_model_layers(spark, data_dir).scored)
+
+
+def binary_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return EV.binary_metrics(_model_layers(spark, data_dir).scored)
+
+
+def classification_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return EV.classification_report(_model_layers(spark, data_dir).scored)
+
+
+def roc_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return EV.roc_curve(_model_layers(spark, data_dir).scored)
+
+
+def roc_auc_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return EV.roc_auc(_model_layers(spark, data_dir).scored)
+
+
+def score_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return EV.score_histogram(_model_layers(spark, data_dir).scored)
+
+
+def extreme_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return EV.extreme_predictions(_model_layers(spark, data_dir).scored)

@@ -139,3 +139,32 @@ class Layers:
 def encounters_before(as_of: str) -> F.Column:
     """Filter keeping encounters that started before ``as_of`` (for point-in-time predictions)."""
     return F.col("encounter_start") < parse_utc_timestamp(F.lit(f"{as_of}T00:00:00Z"))
+
+
+class ModelLayers(Layers):
+    """Adds labels, the training set, its split and the scored evaluation set."""
+
+    @cached_property
+    def encounter_labels(self) -> DataFrame:
+        from carelake.operators.labels import encounter_readmission_labels
+        return encounter_readmission_labels(self.encounters)
+
+    @cached_property
+    def patient_labels(self) -> DataFrame:
+        from carelake.operators.labels import patient_readmission_labels
+        return patient_readmission_labels(self.encounter_labels)
+
+    @cached_property
+    def training(self) -> DataFrame:
+        from carelake.operators.labels import training_set
+        return training_set(self.features, self.patient_labels)
+
+    @cached_property
+    def split(self) -> DataFrame:
+        from carelake.operators.labels import stratified_split
+        return stratified_split(self.training)
+
+    @cached_property
+    def scored(self) -> DataFrame:
+        from carelake.operators.evaluation import scored_set
+        return scored_set(self.predictions_unsorted, self.split)
