@@ -38,8 +38,12 @@ def _nonblank_unparsed(raw: str, parsed: str) -> Column:
 
 # ---------------------------------------------------------------- patients
 
-def project_patients(bronze: DataFrame) -> DataFrame:
-    """Rename and type patient rows; names get initial capitals, gender upper case."""
+def project_patients(bronze: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
+    """Rename and type patient rows; names get initial capitals, gender upper case.
+
+    ``extra`` passes further raw columns through unchanged, as {new name: raw name}.
+    """
+    passthrough = [F.col(raw).alias(name) for name, raw in (extra or {}).items()]
     return bronze.select(
         F.col("Id").alias("patient_id"),
         parse_iso_date("BIRTHDATE").alias("birth_date"),
@@ -56,6 +60,7 @@ def project_patients(bronze: DataFrame) -> DataFrame:
         F.col("ZIP").alias("zip_code"),
         F.col("LAT").cast("double").alias("latitude"),
         F.col("LON").cast("double").alias("longitude"),
+        *passthrough,
     )
 
 
@@ -227,8 +232,12 @@ def age_band(age: Column) -> Column:
     return expr.otherwise(F.lit(SENIOR_BAND))
 
 
-def patient_demographics(patients: DataFrame, as_of: str | _dt.date | None = None) -> DataFrame:
-    """Age at death or at ``as_of``, age band, deceased flag and segment for every patient row."""
+def patient_demographics(patients: DataFrame, as_of: str | _dt.date | None = None,
+                         extra: tuple[str, ...] = ()) -> DataFrame:
+    """Age at death or at ``as_of``, age band, deceased flag and segment for every patient row.
+
+    ``extra`` names further columns of ``patients`` to carry at the end.
+    """
     end = F.coalesce(F.col("death_date"), as_of_date(as_of))
     with_age = patients.withColumn("age", age_years(F.col("birth_date"), end))
     return with_age.select(
@@ -237,7 +246,7 @@ def patient_demographics(patients: DataFrame, as_of: str | _dt.date | None = Non
         "gender", "race", "ethnicity", "marital_status",
         F.col("death_date").isNotNull().alias("is_deceased"),
         F.concat_ws("-", age_band(F.col("age")), F.col("gender"), F.col("race")).alias("demographic_segment"),
-        "address", "city", "state", "zip_code", "latitude", "longitude",
+        "address", "city", "state", "zip_code", "latitude", "longitude", *extra,
     )
 
 

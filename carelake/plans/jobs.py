@@ -9,9 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from carelake.operators import approx as AP
+from carelake.operators import audit as AU
 from carelake.operators import evaluation as EV
+from carelake.operators import features as FT
+from carelake.operators import identity as ID
 from carelake.operators import labels as LB
-from carelake.plans.layers import DEFAULT_AS_OF, Layers, ModelLayers
+from carelake.operators import privacy as PV
+from carelake.operators import proxies as PX
+from carelake.operators import quality as Q
+from carelake.operators import reports as RP
+from carelake.operators.expectations import expectation_report
+from carelake.plans.layers import DEFAULT_AS_OF, Layers, ModelLayers, encounters_before
 
 
 def _layers(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> Layers:
@@ -154,3 +165,220 @@ def score_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extreme_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return EV.extreme_predictions(_model_layers(spark, data_dir).scored)
+
+
+# consumer reports
+def high_risk_patients_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = _layers(spark, data_dir)
+    return RP.high_risk_patients(L.predictions_unsorted, L.demographics, L.encounter_summary, 100)
+
+
+def payer_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.payer_performance(_layers(spark, data_dir).payer_coverage)
+
+
+def monthly_procedure_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.monthly_procedure_volume(_layers(spark, data_dir).procedure_trends, DEFAULT_AS_OF)
+
+
+def frequent_readmitters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.frequent_readmitters(_layers(spark, data_dir).journey)
+
+
+def frequent_readmitter_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.frequent_readmitter_stats(_layers(spark, data_dir).journey)
+
+
+def procedure_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.procedure_growth(_layers(spark, data_dir).procedure_trends, "month")
+
+
+def procedure_seasonality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.procedure_seasonality(_layers(spark, data_dir).procedure_trends)
+
+
+def utilization_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = _layers(spark, data_dir)
+    return FT.utilization_features(L.encounters, L.procedures, DEFAULT_AS_OF, 90)
+
+
+# privacy
+def _with_ssn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PV.demographics_with_ssn(_layers(spark, data_dir).raw("patients"), DEFAULT_AS_OF)
+
+
+def masked_patients_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PV.masked_patients(_with_ssn(spark, data_dir))
+
+
+def deidentified_patients_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PV.deidentified_patients(_layers(spark, data_dir).demographics)
+
+
+def dev_masked_patients_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PV.dev_masked_patients(_with_ssn(spark, data_dir))
+
+
+def restrict_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PV.restrict_columns(_layers(spark, data_dir).raw("patients"))
+
+
+def first_user(access: DataFrame) -> str | None:
+    """The smallest user id holding a grant (a single value)."""
+    return access.agg(F.min("user_id")).first()[0]
+
+
+def restrict_rows_by_org_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = _layers(spark, data_dir)
+    access = L.raw("org_access")
+    return PV.restrict_rows_by_org(L.encounters, access, first_user(access))
+
+
+def org_scoped_risk_worklist_job(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    L = _layers(spark, data_dir)
+    access = L.raw("org_access")
+    visible = PV.restrict_rows_by_org(L.encounters, access, first_user(access))
+    per = visible.where(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("visible_encounters"), F.max("encounter_start").alias("last_visible_visit"))
+    high = L.predictions_unsorted.where(F.col("risk_tier") == "High Risk")
+    return high.join(per, "patient_id").select(
+        "patient_id", "readmission_risk_score", "top_risk_factors", "visible_encounters", "last_visible_visit",
+    ).orderBy(F.col("readmission_risk_score").desc(), F.col("patient_id").asc()).limit(k)
+
+
+K_QUASI_IDS = ["age_group", "gender", "race", "ethnicity", "state", "birth_year"]
+
+
+def k_anonymize_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PV.k_anonymize(deidentified_patients_job(spark, data_dir), K_QUASI_IDS, 5)
+
+
+def l_diversity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = _layers(spark, data_dir)
+    rows = L.demographics.select("patient_id", "age_group", "gender", "state").join(
+        L.predictions_unsorted.select("patient_id", "risk_tier"), "patient_id")
+    return PV.l_diversity(rows, ["age_group", "gender", "state"], "risk_tier", 2)
+
+
+def noisy_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PV.noisy_counts(_layers(spark, data_dir).demographics, ["state", "age_group"], 1.0, 42)
+
+
+def deidentified_research_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = _layers(spark, data_dir)
+    d = L.demographics.select("patient_id", "age", "birth_date", "gender", "state")
+    rows = d.join(L.predictions_unsorted.select("patient_id", "risk_tier"), "patient_id")
+    deid = rows.select(PV.patient_token(F.col("patient_id")).alias("patient_token"),
+                       PV.deid_band(F.col("age")).alias("age_group"),
+                       "gender", "state", F.year("birth_date").alias("birth_year"), "risk_tier")
+    return PV.k_anonymize(deid, ["age_group", "gender", "state", "birth_year"], 5)
+
+
+# audit and lineage
+def audit_access_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.audit_access(_layers(spark, data_dir).raw("audit_log"))
+
+
+def audit_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.audit_alerts(_layers(spark, data_dir).raw("audit_log"), admin_suffix="@ops.example")
+
+
+def lineage_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.lineage_lookup(_layers(spark, data_dir).raw("lineage_log"))
+
+
+def lineage_upstream_closure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.lineage_upstream_closure(_layers(spark, data_dir).raw("lineage_log"))
+
+
+def lineage_downstream_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.lineage_downstream_impact(_layers(spark, data_dir).raw("lineage_log"))
+
+
+def duplicate_patient_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ID.duplicate_patient_clusters(_layers(spark, data_dir).raw("patients"))
+
+
+# approximate aggregates
+def approx_unique_patients_by_organization_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_unique_patients_by_organization(_layers(spark, data_dir).encounters)
+
+
+def approx_procedure_cost_quartiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_procedure_cost_quartiles(_layers(spark, data_dir).procedures)
+
+
+# quality and monitoring
+def expectation_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return expectation_report(_layers(spark, data_dir).projected())
+
+
+def duplicate_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = _layers(spark, data_dir)
+    return Q.duplicate_keys({f"raw_{f}": L.raw(f) for f in ("patients", "encounters", "organizations", "payers")})
+
+
+def orphan_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = _layers(spark, data_dir)
+    e, p = L.encounters, L.procedures
+    return Q.orphan_rows([
+        ("encounters_patient", e, "patient_id", L.patients, "patient_id"),
+        ("encounters_organization", e, "organization_id", L.organizations, "organization_id"),
+        ("encounters_payer", e, "payer_id", L.payers, "payer_id"),
+        ("procedures_encounter", p, "encounter_id", e, "encounter_id"),
+        ("procedures_patient", p, "patient_id", L.patients, "patient_id"),
+    ])
+
+
+def business_rule_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = _layers(spark, data_dir)
+    return Q.business_rule_violations(L.encounters, L.patients)
+
+
+def reconcile_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = _layers(spark, data_dir)
+    return Q.reconcile_totals(L.encounters, L.procedures, L.organization_performance, L.payer_coverage, L.journey)
+
+
+def outlier_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.outlier_rows(_layers(spark, data_dir).procedures)
+
+
+def period_change_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.period_change_flags(_layers(spark, data_dir).encounters)
+
+
+def distribution_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.distribution_drift(_layers(spark, data_dir).encounters)
+
+
+def point_in_time_layers(spark: SparkSession, data_dir: str, as_of: str) -> Layers:
+    """Layers as they were on ``as_of``: only encounters that started before it."""
+    return Layers(spark, data_dir, as_of, encounter_filter=encounters_before(as_of))
+
+
+def prediction_outcomes_job(spark: SparkSession, data_dir: str, as_of: str = "2025-07-01") -> DataFrame:
+    past = point_in_time_layers(spark, data_dir, as_of)
+    return Q.prediction_outcomes(past.predictions_unsorted, _layers(spark, data_dir).encounters, as_of, 30)
+
+
+DRIFT_COLUMNS = ["readmission_risk_score", "feature_readmission_rate", "feature_total_encounters",
+                 "feature_emergency_visits"]
+
+
+def prediction_drift_monitor_job(spark: SparkSession, data_dir: str, baseline_as_of: str = "2025-01-01",
+                                 current_as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    base = point_in_time_layers(spark, data_dir, baseline_as_of).predictions_unsorted
+    cur = _layers(spark, data_dir, current_as_of).predictions_unsorted
+    return Q.drift_between(base, cur, DRIFT_COLUMNS)
+
+
+# measures built from proxies
+def denied_claims_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = _layers(spark, data_dir)
+    return PX.denied_claims_analysis(L.encounters, L.payers)
+
+
+def procedure_risk_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = _model_layers(spark, data_dir)
+    return PX.procedure_risk_scores(L.procedures, L.encounter_labels)
