@@ -22,6 +22,10 @@ from carelake.operators import proxies as PX
 from carelake.operators import quality as Q
 from carelake.operators import reports as RP
 from carelake.operators.expectations import expectation_report
+from carelake.plans.refresh import refresh_all_layers
+from carelake.session import run_folder
+from carelake.sources import tables as TB
+from carelake.streaming.bronze import ingest_feed, stream_distinct_encounters
 from carelake.plans.layers import DEFAULT_AS_OF, Layers, ModelLayers, encounters_before
 
 
@@ -382,3 +386,55 @@ def denied_claims_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def procedure_risk_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     L = _model_layers(spark, data_dir)
     return PX.procedure_risk_scores(L.procedures, L.encounter_labels)
+
+
+# streams and table lifecycle
+def _ingest(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    out = run_folder(spark, f"bronze_{feed}")
+    ingest_feed(spark, data_dir, feed, f"{out}/table", f"{out}/checkpoint", DEFAULT_AS_OF)
+    return spark.read.parquet(f"{out}/table")
+
+
+def ingest_patients_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "patients")
+
+
+def ingest_encounters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "encounters")
+
+
+def ingest_procedures_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "procedures")
+
+
+def ingest_organizations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "organizations")
+
+
+def ingest_payers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "payers")
+
+
+def streaming_encounter_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "distinct_encounters")
+    stream_distinct_encounters(spark, data_dir, f"{out}/table", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/table")
+
+
+def refresh_all_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    counts, _ = refresh_all_layers(spark, data_dir, run_folder(spark, "layers"), DEFAULT_AS_OF)
+    return counts
+
+
+def clustered_rewrite_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "clustered_encounters")
+    TB.clustered_write(_layers(spark, data_dir).encounters, out, ["patient_id", "encounter_date"],
+                       {"encounter_month": F.trunc("encounter_date", "month")})
+    return spark.read.parquet(out)
+
+
+def apply_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    years, months, days = TB.RETENTION["silver"]
+    labelled = TB.apply_retention(_layers(spark, data_dir).encounters, "encounter_date", DEFAULT_AS_OF,
+                                  years, months, days)
+    return labelled.select("encounter_id", "patient_id", "encounter_date", "retention_action")
