@@ -21,6 +21,8 @@ from carelake.operators import privacy as PV
 from carelake.operators import proxies as PX
 from carelake.operators import quality as Q
 from carelake.operators import reports as RP
+from carelake.operators import risk as R
+from carelake.operators import training as TR
 from carelake.operators.expectations import expectation_report
 from carelake.plans.refresh import refresh_all_layers
 from carelake.session import run_folder
@@ -438,3 +440,42 @@ def apply_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = TB.apply_retention(_layers(spark, data_dir).encounters, "encounter_date", DEFAULT_AS_OF,
                                   years, months, days)
     return labelled.select("encounter_id", "patient_id", "encounter_date", "retention_action")
+
+
+# trained model
+_RUNS: dict[tuple[str, str], str] = {}
+
+
+def trained_run(spark: SparkSession, data_dir: str) -> str:
+    """Folder of a model run trained on ``data_dir`` in this session (trained once, then reused)."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _RUNS:
+        L = _model_layers(spark, data_dir)
+        path = run_folder(spark, "readmission_model")
+        TR.train_readmission_model(spark, L.training, L.split, path).collect()
+        _RUNS[key] = path
+    return _RUNS[key]
+
+
+def train_readmission_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = _model_layers(spark, data_dir)
+    return TR.train_readmission_model(spark, L.training, L.split, run_folder(spark, "readmission_model"))
+
+
+def model_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.model_score(spark, trained_run(spark, data_dir), _layers(spark, data_dir).features)
+
+
+def feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.feature_importance(spark, trained_run(spark, data_dir), 20)
+
+
+def model_readmission_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = trained_run(spark, data_dir)
+    _, meta = TR.load_run(spark, run)
+    L = _layers(spark, data_dir)
+    probs = TR.model_score(spark, run, L.features.dropDuplicates(["patient_id"])).select(
+        "patient_id", F.col("probability").alias("_model_probability"))
+    scored = L.features.join(probs, "patient_id", "left")
+    return R.readmission_predictions(scored, DEFAULT_AS_OF, score=F.col("_model_probability"),
+                                     model_version=meta["model_version"])

@@ -44,7 +44,7 @@ def ingest_csv_feed(spark: SparkSession, folder: str, feed: str, bronze_path: st
             .withColumn("ingestion_date", as_of_date(as_of)))
     bad = src.where(F.col(CORRUPT).isNotNull()).select(
         F.col(CORRUPT).alias("raw_record"), F.col("_source_file").alias("file_name"),
-        as_of_date(as_of).alias("ingestion_date"))
+        F.struct(*[F.col(c) for c in cols]).alias("parsed_fields"), as_of_date(as_of).alias("ingestion_date"))
     loaded = append_stream(good, bronze_path, f"{checkpoint_root}/{feed}_bronze", ["ingestion_date"])
     quarantined = append_stream(bad, quarantine_path, f"{checkpoint_root}/{feed}_quarantine")
     return {"loaded": loaded, "quarantined": quarantined}

@@ -23,9 +23,11 @@ def stream_scan(spark: SparkSession, folder: str, schema: T.StructType, file_glo
     return reader.parquet(folder)
 
 
-def stream_feed(spark: SparkSession, landing_dir: str, feed: str, **kwargs) -> DataFrame:
-    """Stream one raw feed landed as ``<landing_dir>/<raw table>.parquet`` files."""
-    return stream_scan(spark, landing_dir, FEED_SCHEMAS[feed], f"{TABLE_NAMES[feed]}*.parquet", **kwargs)
+def stream_feed(spark: SparkSession, landing_dir: str, feed: str, file_glob: str | None = None,
+                **kwargs) -> DataFrame:
+    """Stream one raw feed: by default the ``<raw table>*.parquet`` files of ``landing_dir``."""
+    glob = file_glob or f"{TABLE_NAMES[feed]}*.parquet"
+    return stream_scan(spark, landing_dir, FEED_SCHEMAS[feed], glob, **kwargs)
 
 
 def append_stream(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
@@ -51,13 +53,14 @@ def append_stream(df: DataFrame, path: str, checkpoint: str, partition_by: list[
 
 
 def ingest_feed(spark: SparkSession, landing_dir: str, feed: str, bronze_path: str, checkpoint: str,
-                as_of: str | _dt.date | None = None, max_files_per_trigger: int | None = None) -> dict:
+                as_of: str | _dt.date | None = None, max_files_per_trigger: int | None = None,
+                file_glob: str | None = None) -> dict:
     """Append unread rows of a raw feed to its bronze table with ``ingestion_date``.
 
     Nothing is parsed, filtered or deduplicated.  The table is partitioned by
     ingestion date, so a reload of one day touches one folder.
     """
-    stream = stream_feed(spark, landing_dir, feed, max_files_per_trigger=max_files_per_trigger)
+    stream = stream_feed(spark, landing_dir, feed, file_glob, max_files_per_trigger=max_files_per_trigger)
     stamped = stream.withColumn("ingestion_date", C.as_of_date(as_of))
     return append_stream(stamped, bronze_path, checkpoint, ["ingestion_date"], f"bronze_{feed}")
 
