@@ -37,6 +37,10 @@ SELECT j.patient_id, d.first_name, d.last_name, d.age, d.age_group, d.gender, d.
        followup_count, emergency_visit_count, avg_days_between_encounters, longest_gap_days,
        first_encounter_date, last_encounter_date,
        date_diff('day', CAST(first_encounter_date AS DATE), CAST(last_encounter_date AS DATE)) AS care_span_days,
+       CASE WHEN date_diff('day', CAST(first_encounter_date AS DATE), CAST(last_encounter_date AS DATE)) > 0
+            THEN round(total_encounters / (date_diff('day', CAST(first_encounter_date AS DATE),
+                                                     CAST(last_encounter_date AS DATE)) / 365.25), 2)
+            ELSE 0.0 END AS avg_encounters_per_year,
        total_encounter_cost, total_care_hours, unique_organizations_visited, encounter_type_diversity,
        100 - least(10 * (unique_organizations_visited - 1), 50) AS care_continuity_score,
        coalesce(encounter_sequence_types, []) AS encounter_sequence_types
@@ -76,6 +80,8 @@ scored AS (
 SELECT patient_id, readmission_risk_score,
        CASE WHEN readmission_risk_score >= 0.7 THEN 'High Risk' WHEN readmission_risk_score >= 0.4 THEN 'Medium Risk'
             ELSE 'Low Risk' END AS risk_tier,
+       CASE WHEN readmission_risk_score >= 0.7 THEN 3 WHEN readmission_risk_score >= 0.4 THEN 2 ELSE 1 END
+         AS risk_tier_numeric,
        list_filter([CASE WHEN feature_readmission_rate > 40 THEN 'High Readmission History' END,
                     CASE WHEN feature_emergency_visits >= 3 THEN 'Frequent Emergency User' END,
                     CASE WHEN orgs > 2 THEN 'Multiple Facilities' END,
@@ -83,7 +89,8 @@ SELECT patient_id, readmission_risk_score,
                     CASE WHEN feature_care_continuity_score < 70 THEN 'Low Care Continuity' END], lambda x: x IS NOT NULL)
          AS top_risk_factors,
        feature_age, feature_total_encounters, feature_readmission_rate, feature_emergency_visits,
-       feature_care_continuity_score, feature_days_since_last_encounter, patient_state, patient_gender
+       feature_care_continuity_score, feature_days_since_last_encounter, patient_state, patient_gender,
+       {AS_OF} AS prediction_date, 'mock_v1.0' AS model_version
 FROM scored"""
 
 PATIENT_COST_ANALYSIS_SQL = f"""WITH {CLEAN_PATIENTS_CTE}, {DEMOGRAPHICS_CTE}, {CLEAN_ENCOUNTERS_CTE}, {CLEAN_PROCEDURES_CTE},
@@ -109,7 +116,7 @@ orgs AS (SELECT Id AS organization_id, trim(NAME) AS organization_name, trim(CIT
          FROM raw_organizations),
 e AS (SELECT organization_id, count(encounter_id) AS total_encounters, sum(base_encounter_cost) AS total_base_revenue,
              sum(total_claim_cost) AS total_claim_revenue, sum(payer_coverage) AS total_payer_payments,
-             avg(duration_hours) AS avg_encounter_duration_hours,
+             avg(base_encounter_cost) AS avg_encounter_cost, avg(duration_hours) AS avg_encounter_duration_hours,
              count(DISTINCT encounter_class) AS encounter_type_diversity,
              count(*) FILTER (WHERE encounter_class = 'emergency') AS emergency_encounters,
              count(*) FILTER (WHERE encounter_class = 'inpatient') AS inpatient_encounters,
@@ -125,7 +132,8 @@ pr AS (SELECT ce.organization_id, count(*) AS total_procedures, sum(cp.base_cost
        GROUP BY ce.organization_id)
 SELECT o.organization_id, o.organization_name, o.city, o.state, e.total_encounters, pt.unique_patients,
        pr.total_procedures, pt.avg_patient_age, pt.deceased_patient_count, e.total_base_revenue,
-       e.total_claim_revenue, pr.total_procedure_revenue, e.total_payer_payments, e.avg_encounter_duration_hours,
+       e.total_claim_revenue, pr.total_procedure_revenue, e.total_payer_payments, e.avg_encounter_cost,
+       e.avg_encounter_duration_hours,
        CAST(round(CAST(e.total_payer_payments AS DECIMAL(38,6)) * 100 / nullif(e.total_claim_revenue, 0), 2) AS DOUBLE)
          AS collection_efficiency,
        e.encounter_type_diversity, e.emergency_encounters,

@@ -106,9 +106,9 @@ def drop_resent_copies(stream: DataFrame) -> DataFrame:
 
 
 def stream_distinct_encounters(spark: SparkSession, landing_dir: str, path: str, checkpoint: str,
-                               max_files_per_trigger: int | None = None) -> dict:
+                               max_files_per_trigger: int | None = None, file_glob: str | None = None) -> dict:
     """Stream raw encounters into a table holding each distinct row once; reports copies dropped."""
-    raw = stream_feed(spark, landing_dir, "encounters", max_files_per_trigger=max_files_per_trigger)
+    raw = stream_feed(spark, landing_dir, "encounters", file_glob, max_files_per_trigger=max_files_per_trigger)
     counted = raw.observe("encounters_in", F.count(F.lit(1)).alias("rows_in"))
     report = append_stream(drop_resent_copies(counted), path, checkpoint, query_name="distinct_encounters")
     return report
