@@ -141,3 +141,27 @@ SELECT o.organization_id, o.organization_name, o.city, o.state, e.total_encounte
        e.inpatient_encounters, e.outpatient_encounters, e.ambulatory_encounters, e.wellness_encounters
 FROM orgs o LEFT JOIN e ON o.organization_id = e.organization_id
 LEFT JOIN pt ON o.organization_id = pt.organization_id LEFT JOIN pr ON o.organization_id = pr.organization_id"""
+
+PAYER_COVERAGE_SQL = f"""WITH {CLEAN_PATIENTS_CTE}, {DEMOGRAPHICS_CTE}, {CLEAN_ENCOUNTERS_CTE},
+payers AS (SELECT Id AS payer_id, trim(NAME) AS payer_name, STATE_HEADQUARTERED AS state, trim(CITY) AS city
+           FROM raw_payers),
+rows AS (SELECT e.*, p.payer_name, p.state, p.city, d.age, d.age_group
+         FROM clean_encounters e JOIN payers p ON e.payer_id = p.payer_id
+         LEFT JOIN demographics d ON e.patient_id = d.patient_id)
+SELECT payer_id, payer_name, state, city, count(encounter_id) AS total_encounters,
+       count(DISTINCT patient_id) AS unique_patients, sum(total_claim_cost) AS total_claim_cost,
+       sum(payer_coverage) AS total_payer_coverage, sum(total_claim_cost - payer_coverage) AS total_out_of_pocket,
+       CAST(round(CAST(sum(payer_coverage) AS DECIMAL(38,6)) * 100 / nullif(sum(total_claim_cost), 0), 2) AS DOUBLE)
+         AS coverage_rate,
+       sum(payer_coverage) FILTER (WHERE encounter_class = 'emergency') AS emergency_coverage,
+       avg(age) AS avg_patient_age, count(DISTINCT age_group) AS age_group_diversity
+FROM rows GROUP BY payer_id, payer_name, state, city"""
+
+PROCEDURE_TRENDS_SQL = f"""WITH {CLEAN_ENCOUNTERS_CTE}, {CLEAN_PROCEDURES_CTE}
+SELECT p.procedure_date AS date, year(p.procedure_date) AS year, month(p.procedure_date) AS month,
+       coalesce(monthname(p.procedure_date), 'Unknown') AS month_name, p.procedure_code, p.procedure_description,
+       e.encounter_class, count(*) AS procedure_count, count(DISTINCT p.patient_id) AS unique_patients,
+       count(DISTINCT e.organization_id) AS unique_organizations, sum(p.base_cost) AS total_procedure_cost,
+       avg(p.duration_minutes) AS avg_duration_minutes, min(p.procedure_start) AS first_procedure_date
+FROM clean_procedures p JOIN clean_encounters e ON p.encounter_id = e.encounter_id
+GROUP BY ALL"""

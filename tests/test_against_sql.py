@@ -42,6 +42,18 @@ CASES = [
 ]
 
 
+CASES += [
+    ("payer_coverage", MS.PAYER_COVERAGE_SQL,
+     ["payer_id", "payer_name", "state", "city", "total_encounters", "unique_patients", "total_claim_cost",
+      "total_payer_coverage", "total_out_of_pocket", "coverage_rate", "emergency_coverage", "avg_patient_age",
+      "age_group_diversity"]),
+    ("procedure_trends", MS.PROCEDURE_TRENDS_SQL,
+     ["date", "year", "month", "month_name", "procedure_code", "procedure_description", "encounter_class",
+      "procedure_count", "unique_patients", "unique_organizations", "total_procedure_cost",
+      "avg_duration_minutes", "first_procedure_date"]),
+]
+
+
 @pytest.mark.parametrize("dataset,sql,columns", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_sql(spark, request, folder, dataset, sql, columns):
