@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.llm import exact_dedup, packing, pii
+from carelake.llm import exact_dedup, packing, pii, quality, secrets
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +24,18 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data found in every document."""
     return pii.personal_data_report(documents(spark, data_dir))
+
+
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of documents labelled as good."""
+    return spark.read.parquet(f"{data_dir}/labels.parquet").filter("quality = 1").select("doc_id")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality rules on every document."""
+    return quality.quality_rules(documents(spark, data_dir), trusted_documents(spark, data_dir))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets found in every document."""
+    return secrets.secrets_report(documents(spark, data_dir))
