@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.llm import exact_dedup, packing, pii, quality, secrets
+from carelake.llm import exact_dedup, near_dedup, packing, pii, quality, secrets
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +39,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets found in every document."""
     return secrets.secrets_report(documents(spark, data_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near-duplicates, by runs of four words."""
+    return near_dedup.near_duplicates(documents(spark, data_dir), shingle=4)
