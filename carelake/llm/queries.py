@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carelake.llm import exact_dedup, near_dedup, packing, pii, quality, secrets
+from carelake.llm import exact_dedup, lm_score, near_dedup, packing, pii, quality, secrets
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +45,15 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near-duplicates, by runs of four words."""
     return near_dedup.near_duplicates(documents(spark, data_dir), shingle=4)
+
+
+def fold(folds: int) -> Column:
+    """A document's fold, from a checksum of its id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model that leaves out one fold of seven."""
+    scores = lm_score.language_scores(documents(spark, data_dir), fold(7) != 2)
+    return scores.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
