@@ -13,8 +13,6 @@ the answer is a list of numbers in that order, so it carries no keys.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,8 +21,11 @@ from pyspark.sql import functions as F
 from carelake.llm.frames import id_and_text, stored, text_slices
 from carelake.llm.word_hashes import hashed_words, mix, odd_numbers
 
-#: Text of a block, and of the documents counted together before they are sent.
-BLOCK_BYTES = 16 << 20
+#: Text of a block.
+BLOCK_BYTES = 8 << 20
+#: Bits of a word pair's key beyond those that number the corpus's bytes: at any size, fewer than one pair in 500,000
+#: takes the count of another.
+SPARE_BITS = 16
 #: Every so many blocks, one serves to learn the weights.
 LEARN_EVERY = 16
 #: Contexts are grouped by the power of two of their count.
@@ -54,8 +55,8 @@ class Tokens:
     before it; word keys are even, all others odd.
     """
 
-    def __init__(self, batches: list[pa.RecordBatch]):
-        hashed = [hashed_words(b.column("text")) for b in batches]
+    def __init__(self, docs: pa.Table, pair_bits: int):
+        hashed = [hashed_words(b.column("text")) for b in text_slices(iter(docs.combine_chunks().to_batches()))]
         lengths = np.concatenate([np.diff(bounds) for _, bounds in hashed]) + 1
         self.doc = np.repeat(np.arange(len(lengths)), lengths)
         self.starts = np.cumsum(lengths) - lengths
@@ -66,52 +67,31 @@ class Tokens:
         before = np.roll(tokens, 1)
         before[self.starts] = START
         self.words = tokens << np.uint64(1)
-        self.pairs = mix(before * PAIR_FACTOR + tokens) | np.uint64(1)
+        unused = np.uint64(64 - pair_bits)
+        self.pairs = mix(before * PAIR_FACTOR + tokens) >> unused << unused | np.uint64(1)
 
     def keys(self) -> np.ndarray:
         """Keys of all tokens, alone and in pairs, and one of each document's start."""
         return np.concatenate([self.words, self.pairs, np.full(len(self.starts), START)])
 
 
-def _asker(shards: int):
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in text_slices(batches):
-            held.append(batch)
-            size += batch.column("text").nbytes
-            if size >= BLOCK_BYTES:
-                yield from _asked(held, shards)
-                held, size = [], 0
-        if held:
-            yield from _asked(held, shards)
-    return ask
-
-
-def _asked(batches: list[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """The distinct keys of each block's documents with their counts in training documents, by shard."""
-    blocks = np.concatenate([b.column("block").to_numpy() for b in batches])
-    train = np.concatenate([b.column("train").to_numpy(zero_copy_only=False) for b in batches])
-    tokens = Tokens(batches)
-    part = blocks[tokens.doc] * 2 + train[tokens.doc]
-    order = np.argsort(part, kind="stable")
-    keys = {}
-    ends = np.flatnonzero(np.diff(part[order], append=-1)) + 1
-    for a, b in zip(np.append(0, ends[:-1]), ends):
-        at, of = order[a:b], int(part[order[a]])
-        begins = np.full(((blocks * 2 + train) == of).sum(), START)
-        keys[of] = np.unique(np.concatenate([tokens.words[at], tokens.pairs[at], begins]), return_counts=True)
+def _asker(shards: int, pair_bits: int):
     limits = (np.arange(1, shards, dtype=object) * 2 ** 64 // shards).astype(np.uint64)
-    none = np.empty(0, np.uint64), np.empty(0, np.int64)
-    for block in sorted({of // 2 for of in keys}):
-        (test, _), (seen, times) = keys.get(block * 2, none), keys.get(block * 2 + 1, none)
-        every = np.union1d(test, seen)
-        counts = np.zeros(len(every), np.uint64)
-        counts[np.searchsorted(every, seen)] = times
+
+    def ask(docs: pa.Table) -> pa.Table:
+        """One block's distinct keys with their counts in training documents, by shard."""
+        tokens = Tokens(docs, pair_bits)
+        every, where = np.unique(tokens.keys(), return_inverse=True)
+        train = docs.column("train").to_numpy()
+        seen = np.concatenate([train[tokens.doc], train[tokens.doc], train])
+        counts = np.bincount(where[seen], minlength=len(every))
         cuts = np.concatenate([[0], np.searchsorted(every, limits), [len(every)]])
-        rows = [(s, block, _packed(every[a:b]), _packed(counts[a:b]))
-                for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
-            pa.int32(), pa.int32(), pa.binary(), pa.binary()))], names=["shard", "block", "keys", "counts"])
+        block = docs.column("block")[0].as_py()
+        return pa.Table.from_pylist(
+            [{"shard": s, "block": block, "keys": _packed(every[a:b]), "counts": _packed(counts[a:b])}
+             for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b],
+            pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]))
+    return ask
 
 
 def _answer(asked: pa.Table) -> pa.Table:
@@ -135,8 +115,8 @@ def _answer(asked: pa.Table) -> pa.Table:
 class _Counted:
     """A block's tokens with their corpus counts: alone, after the token before, and of that token."""
 
-    def __init__(self, docs: pa.Table, answers: pa.Table):
-        self.tokens = t = Tokens(list(text_slices(iter(docs.combine_chunks().to_batches()))))
+    def __init__(self, docs: pa.Table, answers: pa.Table, pair_bits: int):
+        self.tokens = t = Tokens(docs, pair_bits)
         every, self.where = np.unique(t.keys(), return_inverse=True)
         parts = sorted(zip(answers.column("shard").to_pylist(), answers.column("totals").to_pylist()))
         self.totals = np.concatenate([_unpacked(p) for _, p in parts]).astype(float)
@@ -152,10 +132,10 @@ def _shares(pair: np.ndarray, context: np.ndarray, word: np.ndarray, total) -> t
     return pair / np.maximum(context, 1), word / np.maximum(total, 1), group
 
 
-def _learner(tokens: int):
+def _learner(tokens: int, pair_bits: int):
     def learn(docs: pa.Table, answers: pa.Table) -> pa.Table:
         """Counts of training tokens by context group and both shares, each document's own counts taken out."""
-        c = _Counted(docs, answers)
+        c = _Counted(docs, answers, pair_bits)
         t, size = c.tokens, len(c.totals)
         doc = np.concatenate([t.doc, t.doc, np.arange(len(t.starts))])
         _, own, times = np.unique(doc * size + c.where, return_inverse=True, return_counts=True)
@@ -187,12 +167,12 @@ def learned_weights(cells: np.ndarray, types: int, rounds: int = 60) -> np.ndarr
     return weights
 
 
-def _scorer(tokens: int, types: int, weights: np.ndarray):
+def _scorer(tokens: int, types: int, weights: np.ndarray, pair_bits: int):
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
         if not docs.num_rows:
             return pa.table({c: pa.array([], t) for c, t in (("doc_id", pa.int64()), ("n_tokens", pa.int64()), (
                 "n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()))})
-        c = _Counted(docs, answers)
+        c = _Counted(docs, answers, pair_bits)
         word = c.totals[c.word]
         after, alone, group = _shares(c.totals[c.pair], c.totals[c.context], word, tokens)
         mixed = (weights[group] * np.column_stack([after, alone, np.full(len(word), 1 / (types + 1))])).sum(axis=1)
@@ -218,16 +198,18 @@ def language_scores(docs: DataFrame, train: Column, id_col: str = "doc_id", text
     blocks = size // BLOCK_BYTES + 1
     dealt = docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"),
                         F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int").alias("block"))
-    answers = stored(spark, dealt.select("text", "train", "block").mapInArrow(_asker(blocks), ASK_SCHEMA)
-                     .groupBy("shard").applyInArrow(_answer, ANSWER_SCHEMA), "ngram-counts")
+    pair_bits = min(63, size.bit_length() + SPARE_BITS)
+    asked = dealt.select("text", "train", "block").groupBy("block").applyInArrow(_asker(blocks, pair_bits), ASK_SCHEMA)
+    answers = stored(spark, asked.groupBy("shard").applyInArrow(_answer, ANSWER_SCHEMA), "ngram-counts")
     tokens, types = (int(n or 0) for n in answers.agg(F.sum("tokens"), F.sum("types")).first())
 
     def in_blocks(condition: str, function, schema: str) -> DataFrame:
         return (dealt.where(condition).groupBy("block").cogroup(answers.where(condition).groupBy("block"))
                 .applyInArrow(function, schema))
 
-    cells = in_blocks(f"block % {LEARN_EVERY} = 0", _learner(tokens), "context long, after long, alone long, n long")
+    cells = in_blocks(f"block % {LEARN_EVERY} = 0", _learner(tokens, pair_bits), "context long, after long, alone long, n long")
     cells = cells.groupBy("context", "after", "alone").agg(F.sum("n")).toPandas().to_numpy(float).reshape(-1, 4)
-    scored = in_blocks("true", _scorer(tokens, types, learned_weights(cells, types)), SCORE_SCHEMA)
+    weights = learned_weights(cells, types)
+    scored = in_blocks("true", _scorer(tokens, types, weights, pair_bits), SCORE_SCHEMA)
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                          "base_score", "score")
