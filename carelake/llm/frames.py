@@ -39,7 +39,7 @@ def without(docs: DataFrame, rejected: DataFrame, id_col: str = "doc_id") -> Dat
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-                max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+                max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each piece holds at most ``max_bytes`` of text, or one longer text.
 
     Bounds the working memory of vectorised code, whatever the length of the

@@ -22,7 +22,7 @@ from carelake.llm.frames import id_and_text, stored, text_slices
 from carelake.llm.word_hashes import hashed_words, mix, odd_numbers
 
 #: Text of a block.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 #: Bits of a word pair's key beyond those that number the corpus's bytes: at any size, fewer than one pair in 500,000
 #: takes the count of another.
 SPARE_BITS = 16
