@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from carelake.session import run_folder
 
+#: Ids that may be broadcast (about 100 MB).
+BROADCAST_IDS = 2_000_000
+
 
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the id (as long) and the text (null becomes empty), so no other column can clash."""
@@ -32,9 +35,14 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sized(ids: DataFrame) -> DataFrame:
+    """``ids``, a stored table, marked for broadcast if its rows are few enough; else joins shuffle."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def without(docs: DataFrame, rejected: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``docs`` less the ids in ``rejected``; rows without an id stay."""
-    gone = rejected.select(F.col(id_col).alias("_gone"))
+    gone = sized(stored(docs.sparkSession, rejected.select(F.col(id_col).alias("_gone")), "rejected"))
     return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
 
 

@@ -22,7 +22,7 @@ from carelake.llm.frames import id_and_text, stored, text_slices
 from carelake.llm.word_hashes import hashed_words, mix, odd_numbers
 
 #: Text of a block.
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 #: Bits of a word pair's key beyond those that number the corpus's bytes: at any size, fewer than one pair in 500,000
 #: takes the count of another.
 SPARE_BITS = 16
@@ -147,9 +147,11 @@ def _learner(tokens: int, pair_bits: int):
                                       c.totals[c.word] - own[:n], tokens - lengths[t.doc])
         cells = [np.where(p > 0, np.round(np.log10(np.maximum(p, 10.0 ** LEAST)) * CELLS), LEAST * CELLS).astype(int)
                  for p in (after, alone)]
-        seen = docs.column("train").to_numpy()[t.doc].astype(bool)
-        found, n = np.unique(np.stack([group, *cells])[:, seen], axis=1, return_counts=True)
-        return pa.table({"context": found[0], "after": found[1], "alone": found[2], "n": n})
+        seen, span = docs.column("train").to_numpy()[t.doc].astype(bool), 1 - LEAST * CELLS
+        found, n = np.unique((group * span - cells[0])[seen] * span - cells[1][seen], return_counts=True)
+        rest, alone = np.divmod(found, span)
+        group, after = np.divmod(rest, span)
+        return pa.table({"context": group, "after": -after, "alone": -alone, "n": n})
     return learn
 
 
@@ -175,7 +177,7 @@ def _scorer(tokens: int, types: int, weights: np.ndarray, pair_bits: int):
         c = _Counted(docs, answers, pair_bits)
         word = c.totals[c.word]
         after, alone, group = _shares(c.totals[c.pair], c.totals[c.context], word, tokens)
-        mixed = (weights[group] * np.column_stack([after, alone, np.full(len(word), 1 / (types + 1))])).sum(axis=1)
+        mixed = weights[group, 0] * after + weights[group, 1] * alone + weights[group, 2] / (types + 1)
         by_doc = [np.add.reduceat(v, c.tokens.starts) for v in (
             np.ones(len(word), np.int64), (word > 0).astype(np.int64), np.log10((word + 1) / (tokens + types + 1)),
             np.log10(mixed))]

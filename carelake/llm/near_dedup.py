@@ -23,15 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.frames import id_and_text, stored, text_slices
+from carelake.llm.frames import id_and_text, sized, stored, text_slices
 from carelake.llm.word_hashes import hashed_words, mix, odd_numbers
 
 #: A pair of similarity 0.8 shares no band once in 300,000 times.
 BANDS, ROWS = 32, 5
 #: Signature places compared at a time, and the chance of dropping a similar pair at each look.
 BATCH, MISS = 32, 1e-6
-#: Ids that may be broadcast (about 100 MB); above that the tables are joined by a shuffle.
-BROADCAST_IDS = 2_000_000
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_key binary, signature binary, bands array<long>"
 
 _FACTORS = odd_numbers(BANDS * ROWS, 2).astype(np.uint32)[:, None] | np.uint32(1)
@@ -117,9 +115,7 @@ def _comparer(percent: int):
 
 def _only(df: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``df`` whose doc_id is in the stored table ``ids``, without a shuffle while that is small."""
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    return df.join(ids, "doc_id", "left_semi")
+    return df.join(sized(ids), "doc_id", "left_semi")
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import exact_dedup, lm_score, near_dedup, packing, pii, quality, secrets
+from carelake.llm import exact_dedup, lm_score, near_dedup, packing, pieces, pii, quality, secrets, toxicity
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +57,17 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = lm_score.language_scores(documents(spark, data_dir), fold(7) != 2)
     return scores.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels outside one fold of three."""
+    docs = documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(fold(3) != 1)
+    scores = toxicity.toxicity_scores(docs, toxicity.trained_classifier(docs, labels))
+    return scores.select("doc_id", (fold(3) == 1).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"), "flagged")
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as ids of a SentencePiece vocabulary, decoded again as a proof."""
+    return pieces.encode_documents(documents(spark, data_dir))

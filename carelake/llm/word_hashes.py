@@ -36,11 +36,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, at - at[0]
 
 
-def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(texts: pa.Array, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, A-Z as a-z, and the number of each text's first word, with the total last.
 
     Words are runs of anything but space, tab, line feed, vertical tab, form
-    feed and carriage return.
+    feed and carriage return.  With ``prefix``, only so many bytes of each word
+    count.
     """
     data, at = text_bytes(texts)
     word = _WORD[data]
@@ -57,5 +58,5 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     values = _LOWER[data[starts[0]:]].astype(np.uint64)
     values += np.uint64(1)
     values *= odd_numbers(int(spans.max()), 1)[place]
-    values *= word[starts[0]:]
+    values *= word[starts[0]:] if prefix is None else word[starts[0]:] & (place < prefix)
     return mix(np.add.reduceat(values, starts - starts[0])), bounds
