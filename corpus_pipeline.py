@@ -4,8 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.llm import exact_dedup, packing, pii
-from carelake.llm.frames import stored
+from carelake.llm import exact_dedup, near_dedup, packing, pii, quality
+from carelake.llm.frames import stored, without
+from carelake.llm.queries import trusted_documents
+
+
+def quality_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents that pass the quality rules."""
+    return without(docs, quality.quality_rules(docs, trusted_documents(spark, data_dir)).where("not kept"))
 
 
 def exact_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -13,6 +19,11 @@ def exact_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return exact_dedup.drop_exact_duplicates(docs)
 
 
+def near_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of near-duplicates, by runs of five words."""
+    return without(docs, near_dedup.near_duplicates(docs).where("not kept"))
+
+
 def privacy_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, personal data in their texts replaced by placeholders."""
     return pii.redact_documents(docs)
@@ -24,7 +35,9 @@ def packing_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 STAGES = [
+    ("quality rules", quality_stage),
     ("exact dedup", exact_stage),
+    ("near dedup", near_stage),
     ("personal data", privacy_stage),
     ("best-fit packing", packing_stage),
 ]
