@@ -11,7 +11,9 @@ from carelake.llm.queries import trusted_documents
 
 def quality_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that pass the quality rules."""
-    return without(docs, quality.quality_rules(docs, trusted_documents(spark, data_dir)).where("not kept"))
+    # stored before the filter, which would work out every rule a second time
+    verdicts = stored(spark, quality.quality_rules(docs, trusted_documents(spark, data_dir)), "verdicts")
+    return without(docs, verdicts.where("not kept"))
 
 
 def exact_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
