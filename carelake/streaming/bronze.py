@@ -25,9 +25,10 @@ def stream_scan(spark: SparkSession, folder: str, schema: T.StructType, file_glo
 
 def stream_feed(spark: SparkSession, landing_dir: str, feed: str, file_glob: str | None = None,
                 **kwargs) -> DataFrame:
-    """Stream one raw feed: by default the ``<raw table>*.parquet`` files of ``landing_dir``."""
-    glob = file_glob or f"{TABLE_NAMES[feed]}*.parquet"
-    return stream_scan(spark, landing_dir, FEED_SCHEMAS[feed], glob, **kwargs)
+    """Stream one raw feed: by default the ``<raw table>*.parquet`` files or folders of ``landing_dir``."""
+    if file_glob:
+        return stream_scan(spark, landing_dir, FEED_SCHEMAS[feed], file_glob, **kwargs)
+    return stream_scan(spark, f"{landing_dir}/{TABLE_NAMES[feed]}*.parquet", FEED_SCHEMAS[feed], **kwargs)
 
 
 def append_stream(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,

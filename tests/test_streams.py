@@ -57,3 +57,11 @@ def test_changed_patient_refresh_equals_full(spark, odd):
         return df.select(*[F.round(c, 9).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
     assert comparable(refreshed).exceptAll(comparable(full)).count() == 0
     assert comparable(full).exceptAll(comparable(refreshed)).count() == 0
+
+
+def test_feed_stored_as_folder_is_streamed_whole(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="carelake-stream-")
+    raw = spark.read.parquet(feed_location(sf0001, "patients"))
+    raw.repartition(3).write.parquet(f"{work}/landing/raw_patients.parquet")
+    ingest_feed(spark, f"{work}/landing", "patients", f"{work}/bronze", f"{work}/ck")
+    assert spark.read.parquet(f"{work}/bronze").count() == raw.count() > 0
