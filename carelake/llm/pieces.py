@@ -23,7 +23,7 @@ from carelake.llm.frames import id_and_text, text_slices
 
 SPACE = "▁"
 #: Words whose ids a worker remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 SLICE_BYTES = 2 << 20
 #: A character that no piece holds, which is written as its bytes, and the place before a word.
 NO_PIECE, NOTHING = -1, -2
@@ -57,9 +57,11 @@ class Pieces:
             model = sentencepiece.SentencePieceProcessor(model_proto=f.read())
         ids = range(model.get_piece_size())
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.byte_of = {i: b for b, i in enumerate(self.bytes)}
         self.text = {i: model.id_to_piece(i) for i in ids if not (
             model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))}
+        self.written = [self.text.get(i, "").encode() for i in ids]
+        for b, i in enumerate(self.bytes):
+            self.written[i] = bytes([b])
         self.id = {p: i for i, p in self.text.items()}
         self.score = {p: model.get_score(i) for p, i in self.id.items()}
         self.ids = np.array(sorted(self.text))
@@ -139,11 +141,15 @@ class Pieces:
             s, e, p = starts[a:b], ends[a:b], pieces[a:b]
             fits = self.stay_apart(np.where(inner[s], reached[s], NOTHING), p)
             reached[e[fits]], came_from[e[fits]] = p[fits], s[fits]
+        reached, came_from = reached.tolist(), came_from.tolist()
         for word, first, size in zip(words, firsts.tolist(), sizes.tolist()):
             ids, at = [], first + size
             while at > first:
-                piece, start = int(reached[at]), int(came_from[at])
-                ids += [piece] if piece != NO_PIECE else [self.bytes[b] for b in reversed(text[start].encode())]
+                piece, start = reached[at], came_from[at]
+                if piece == NO_PIECE:
+                    ids.extend(self.bytes[b] for b in reversed(text[start].encode()))
+                else:
+                    ids.append(piece)
                 at = start
             self.words[word] = np.array(ids[::-1], np.int32)
 
@@ -160,8 +166,7 @@ class Pieces:
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; bytes that are no UTF-8 become replacement characters."""
-        data = b"".join(bytes([self.byte_of[i]]) if i in self.byte_of else self.text.get(i, "").encode() for i in ids)
-        return data.decode("utf-8", "replace").replace(SPACE, " ")[1:]
+        return b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
 
 def _words(text: str) -> list[str]:
