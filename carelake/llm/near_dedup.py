@@ -11,6 +11,11 @@ not all formed.  First each member is compared with the bucket's smallest one.
 Then only members that are not yet linked to the bucket's largest component
 are compared with members of other components, which loses no link: all other
 pairs are connected already.
+
+Documents that share a long passage and little else crowd into one bucket and
+stay apart there.  Members of crowded buckets are therefore paired by their
+rarest shingles instead.  Similar documents differ in few shingles, so they
+share one of these, while the passage is too common to be among them.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.llm.frames import id_and_text, sized, stored, text_slices
@@ -30,6 +35,8 @@ from carelake.llm.word_hashes import hashed_words, mix, odd_numbers
 BANDS, ROWS = 32, 5
 #: Signature places compared at a time, and the chance of dropping a similar pair at each look.
 BATCH, MISS = 32, 1e-6
+#: Members from which a bucket is crowded, and documents from which a shingle is common.
+CROWD = 32
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_key binary, signature binary, bands array<long>"
 
 _FACTORS = odd_numbers(BANDS * ROWS, 2).astype(np.uint32)[:, None] | np.uint32(1)
@@ -131,11 +138,20 @@ class _Verifier:
         self.docs, self.sketches, self.size, self.percent = docs, sketches, size, percent
 
     def links(self, pairs: DataFrame) -> DataFrame:
-        spark, size = self.docs.sparkSession, self.size
+        spark = self.docs.sparkSession
         pairs = stored(spark, pairs.distinct(), "near-dedup-pairs")
         signatures = _only(self.sketches.select("doc_id", "signature"), self._ids(pairs))
         likely = _with_both(pairs, signatures, "signature").mapInArrow(_comparer(self.percent), "a long, b long")
         likely = stored(spark, likely, "near-dedup-likely")
+        shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
+        union = F.size("shingles_a") + F.size("shingles_b") - F.col("shared")
+        return stored(spark, _with_both(likely, self.sets(self._ids(likely)), "shingles")
+                      .withColumn("shared", shared).where(100 * F.col("shared") >= self.percent * union)
+                      .select("a", "b").distinct(), "near-dedup-links")
+
+    def sets(self, ids: DataFrame) -> DataFrame:
+        """(doc_id, shingles) of the documents in the stored table ``ids``."""
+        size = self.size
 
         def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
@@ -143,15 +159,27 @@ class _Verifier:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(shingles, pa.list_(pa.int64()))],
                                                  names=["doc_id", "shingles"])
 
-        full = _only(self.docs, self._ids(likely)).mapInArrow(sets, "doc_id long, shingles array<long>")
-        shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
-        union = F.size("shingles_a") + F.size("shingles_b") - F.col("shared")
-        return stored(spark, _with_both(likely, stored(spark, full, "near-dedup-sets"), "shingles")
-                      .withColumn("shared", shared).where(100 * F.col("shared") >= self.percent * union)
-                      .select("a", "b").distinct(), "near-dedup-links")
+        full = _only(self.docs, ids).mapInArrow(sets, "doc_id long, shingles array<long>")
+        return stored(self.docs.sparkSession, full, "near-dedup-sets")
+
+    def rare_shingles(self, ids: DataFrame) -> DataFrame:
+        """(key, node, rest) for the rarest shingles of the documents in ``ids``.
+
+        A document's shingles are put in order, common ones last.  ``rest``
+        counts those from this one on; two documents whose first shared one
+        is this share no more than the lesser rest.  A shingle is left out
+        where even that is under ``percent`` of the set.
+        """
+        each = self.sets(ids).select(F.col("doc_id").alias("node"), F.size("shingles").alias("size"),
+                                     F.explode("shingles").alias("key"))
+        common = stored(ids.sparkSession, each.groupBy("key").count().where(F.col("count") > CROWD)
+                        .select("key", F.lit(True).alias("common")), "near-dedup-common")
+        place = F.row_number().over(Window.partitionBy("node").orderBy(F.col("common").asc_nulls_first(), "key"))
+        return (each.join(sized(common), "key", "left").withColumn("rest", F.col("size") - place + 1)
+                .where(100 * F.col("rest") >= self.percent * F.col("size")).select("key", "node", "size", "rest"))
 
     def _ids(self, pairs: DataFrame) -> DataFrame:
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        ids = pairs.select(F.col("a").alias("doc_id")).distinct().union(pairs.select("b").distinct()).distinct()
         return stored(self.docs.sparkSession, ids, "near-dedup-ids")
 
 
@@ -178,6 +206,26 @@ def components(links: DataFrame) -> DataFrame:
         labels = new.drop("changed")
 
 
+def _mixed(keyed: DataFrame, linked: DataFrame) -> DataFrame:
+    """Rows (key, node, size, rest) of keys with several components, with their own component, the key's largest and members."""
+    own = F.coalesce("component", "node").alias("component")
+    labelled = stored(keyed.sparkSession, keyed.join(linked, "node", "left").select(*keyed.columns, own), "near-dedup-labelled")
+    largest = (labelled.groupBy("key", "component").count().groupBy("key")
+               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.sum("count").alias("members"),
+                    F.count("*").alias("n")).where("n > 1").drop("n"))
+    return stored(keyed.sparkSession, labelled.join(largest, "key"), "near-dedup-mixed")
+
+
+def _apart(mixed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a key's nodes in different components that can share enough shingles."""
+    minor = mixed.where("component <> largest").select("key", *[F.col(c).alias(f"minor_{c}")
+                                                                for c in ("node", "size", "rest", "component")])
+    pairs = minor.join(mixed, "key").where(
+        (F.col("component") != F.col("minor_component"))
+        & ((100 + percent) * F.least("rest", "minor_rest") >= percent * (F.col("size") + F.col("minor_size"))))
+    return pairs.select(F.least("node", "minor_node").alias("a"), F.greatest("node", "minor_node").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
@@ -207,19 +255,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
 
     # what the first look left apart
     linked = components(links).withColumnRenamed("doc_id", "node")
-    labelled = stored(spark, buckets.join(linked, "node", "left").select(
-        "band", "node", "size", F.coalesce("component", "node").alias("component")), "near-dedup-labelled")
-    largest = (labelled.groupBy("band", "component").count().groupBy("band")
-               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
-               .where("n > 1").drop("n"))
-    mixed = labelled.join(largest, "band")
-    minor = mixed.where("component <> largest").select("band", *[F.col(c).alias(f"minor_{c}")
-                                                                 for c in ("node", "size", "component")])
-    apart = minor.join(mixed, "band").where(
-        (F.col("component") != F.col("minor_component"))
-        & (100 * F.least("size", "minor_size") >= percent * F.greatest("size", "minor_size")))
-    more = verifier.links(apart.select(F.least("node", "minor_node").alias("a"),
-                                       F.greatest("node", "minor_node").alias("b")))
+    in_bands = _mixed(buckets.select(F.col("band").alias("key"), "node", "size", F.col("size").alias("rest")), linked)
+    crowded = in_bands.where(F.col("members") > CROWD).select(F.col("node").alias("doc_id")).distinct()
+    by_shingle = _mixed(verifier.rare_shingles(stored(spark, crowded, "near-dedup-crowded")), linked)
+    more = verifier.links(_apart(in_bands.where(F.col("members") <= CROWD), percent).union(_apart(by_shingle, percent)))
     ends = components(links.union(more)).withColumnRenamed("doc_id", "node")
 
     of_set = classes.join(ends, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
