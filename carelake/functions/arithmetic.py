@@ -16,8 +16,11 @@ def safe_ratio(num: Column, den: Column) -> Column:
 
 
 def pct(num: Column, den: Column, places: int = 2) -> Column:
-    """Percentage ``100 * num / den`` rounded half up; null on a zero denominator."""
-    return F.round(F.lit(100.0) * safe_ratio(num, den), places)
+    """Percentage ``100 * num / den`` rounded half up; null on a zero denominator.
+
+    Multiplied first: 23 of 160 is 14.375 exactly, while 0.14375 has no exact double.
+    """
+    return F.round(safe_ratio(F.lit(100.0) * num, den), places)
 
 
 def pct_exact(num: Column, den: Column, places: int = 2) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from carelake.session import checkpoint_root
 
 
-def reachable(edges: DataFrame, start: str, max_rounds: int = 10_000) -> DataFrame:
+def reachable(edges: DataFrame, start: str) -> DataFrame:
     """Nodes reachable from ``start`` in at least one step, with the fewest steps (``depth``).
 
     ``edges`` has columns ``src`` and ``dst``; self-loops are ignored.  The
@@ -26,19 +26,18 @@ def reachable(edges: DataFrame, start: str, max_rounds: int = 10_000) -> DataFra
     frontier = spark.createDataFrame([(start,)], "node string")
     visited = spark.createDataFrame([], "node string, depth int")
     depth = 0
-    while depth < max_rounds:
+    while True:
         depth += 1
         step = (frontier.join(e, frontier["node"] == e["src"]).select(F.col("dst").alias("node")).distinct()
                 .join(visited, "node", "left_anti"))
         step = step.checkpoint(eager=True)
         if step.isEmpty():
-            break
+            return visited
         visited = visited.unionByName(step.withColumn("depth", F.lit(depth))).checkpoint(eager=True)
         frontier = step
-    return visited
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Smallest node id of each node's component.
 
     ``nodes`` has a column ``id``; ``links`` has ``id`` and ``key``: ids that
@@ -52,7 +51,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
     checkpoint_root(spark)
     links = links.select("id", "key").distinct().checkpoint(eager=True)
     labels = nodes.select("id").distinct().withColumn("label", F.col("id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         key_label = links.join(labels, "id").groupBy("key").agg(F.min("label").alias("klabel"))
         offered = links.join(key_label, "key").groupBy("id").agg(F.min("klabel").alias("offer"))
         new = (labels.join(offered, "id", "left")
@@ -62,5 +61,4 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
         changed = new.where(F.col("_changed")).limit(1).count() > 0
         labels = new.drop("_changed")
         if not changed:
-            break
-    return labels
+            return labels

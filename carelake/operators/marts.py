@@ -284,10 +284,11 @@ def _procedures_with_encounters(procedures: DataFrame, encounters: DataFrame) ->
 def procedure_trends(procedures: DataFrame, encounters: DataFrame) -> DataFrame:
     """Daily volume, patients, organizations, cost and duration per code, description and class."""
     rows = _procedures_with_encounters(procedures, encounters).withColumn("date", F.col("procedure_date"))
+    # sets of one day's ids; two distinct counts would expand every row twice
     agg = rows.groupBy("date", "procedure_code", "procedure_description", "encounter_class").agg(
         F.count(F.lit(1)).alias("procedure_count"),
-        F.count_distinct("patient_id").alias("unique_patients"),
-        F.count_distinct("encounter_organization_id").alias("unique_organizations"),
+        F.size(F.collect_set("patient_id")).cast("bigint").alias("unique_patients"),
+        F.size(F.collect_set("encounter_organization_id")).cast("bigint").alias("unique_organizations"),
         F.sum("base_cost").alias("total_procedure_cost"),
         F.avg("base_cost").alias("avg_procedure_cost"),
         F.avg("duration_minutes").alias("avg_duration_minutes"),

@@ -430,8 +430,7 @@ def refresh_all_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clustered_rewrite_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "clustered_encounters")
-    TB.clustered_write(_layers(spark, data_dir).encounters, out, ["patient_id", "encounter_date"],
-                       {"encounter_month": F.trunc("encounter_date", "month")})
+    TB.clustered_write(_layers(spark, data_dir).encounters, out, ["patient_id", "encounter_date"])
     return spark.read.parquet(out)
 
 

@@ -23,8 +23,10 @@ def csv_schema(feed: str) -> T.StructType:
 
 def stream_csv(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """New CSV files of one feed: declared schema, no inference; records with too few or too many
-    fields keep their raw text in ``_corrupt_record``."""
+    fields keep their raw text in ``_corrupt_record``.  A file whose header names other columns, or
+    the same in another order, is an error."""
     return (spark.readStream.schema(csv_schema(feed)).option("header", True).option("mode", "PERMISSIVE")
+            .option("enforceSchema", False)
             .option("columnNameOfCorruptRecord", CORRUPT).option("multiLine", True)
             .option("escape", '"').csv(folder)
             .withColumn("_source_file", F.col("_metadata.file_path")))

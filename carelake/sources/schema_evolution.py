@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from carelake.sources.tables import has_stream_log
+
 
 @dataclass
 class SchemaCheck:
@@ -34,9 +36,14 @@ def append_evolving(spark: SparkSession, table_path: str, batch: DataFrame) -> S
     """Append ``batch`` to the Parquet table if its schema only adds columns; otherwise append nothing.
 
     Batch columns are renamed to the table's spelling; reading with
-    ``mergeSchema`` then shows added columns as null on older rows.
+    ``mergeSchema`` then shows added columns as null on older rows.  The batch
+    is compared with the columns of all files, those added earlier included.
+    Readers of a streamed table see only the files in its stream's log, so a
+    batch for such a table is rejected: it has to arrive through the stream.
     """
-    table = spark.read.parquet(table_path)
+    if has_stream_log(spark, table_path):
+        return SchemaCheck(False, "the table is written by a stream; land the batch in the stream's folder", [])
+    table = read_evolved(spark, table_path)
     check = compare_schemas(table.schema, batch.schema)
     if not check.accepted:
         return check

@@ -41,6 +41,12 @@ def data_files(spark: SparkSession, path: str) -> tuple[int, int]:
     return count, size
 
 
+def has_stream_log(spark: SparkSession, path: str) -> bool:
+    """Whether a stream writes this table, so that readers follow its log and see no other files."""
+    fs, p = _fs(spark, f"{path}/_spark_metadata")
+    return fs.exists(p)
+
+
 def current_location(spark: SparkSession, table_root: str) -> str | None:
     """The version folder readers should use: the newest pointer's value; None before the first switch."""
     fs, p = _fs(spark, f"{table_root}/{POINTER}")
@@ -70,17 +76,18 @@ def clustered_write(df: DataFrame, path: str, keys: list[str], partition_by: dic
                     num_files: int | None = None) -> None:
     """Write so that each file covers a narrow range of ``keys`` and rows are sorted by them.
 
-    Rows are range-partitioned on (partition columns, keys) and sorted inside
-    each task, so a filter on a key or on a partition reads few files.  Null
-    partition values get their own folder.
+    Rows are range-partitioned on the keys and sorted inside each task, so a
+    filter on a key reads few files.  With ``partition_by`` each range of keys
+    is split into folders, and null partition values get their own; this makes
+    up to one file for each range and folder, so it suits few folders.
     """
     spark = df.sparkSession
     n = num_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = list((partition_by or {}).keys())
     if partition_by:
         df = df.withColumns(partition_by)
-    order = [F.col(c).asc_nulls_first() for c in parts + keys]
-    out = df.repartitionByRange(n, *order).sortWithinPartitions(*order).write.mode("overwrite")
+    ranges, order = ([F.col(c).asc_nulls_first() for c in cols] for cols in (keys, parts + keys))
+    out = df.repartitionByRange(n, *ranges).sortWithinPartitions(*order).write.mode("errorifexists")
     if parts:
         out = out.partitionBy(*parts)
     out.parquet(path)

@@ -33,10 +33,11 @@ def stream_feed(spark: SparkSession, landing_dir: str, feed: str, file_glob: str
 
 def append_stream(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
                   query_name: str | None = None) -> dict:
-    """Append a stream to a Parquet table once per input row; returns the last progress report.
+    """Append a stream to a Parquet table once per input row; returns the counts of all its batches.
 
     The file sink records committed files in its own log, so a restart or a
-    retried batch never duplicates rows.
+    retried batch never duplicates rows.  Spark remembers only the last
+    reports of a query, so they are gathered while it runs.
     """
     writer = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if partition_by:
@@ -44,8 +45,11 @@ def append_stream(df: DataFrame, path: str, checkpoint: str, partition_by: list[
     if query_name:
         writer = writer.queryName(query_name)
     query = writer.trigger(availableNow=True).start(path)
-    query.awaitTermination()
-    progress = query.recentProgress
+    reports, done = {}, False
+    while not done:
+        done = query.awaitTermination(1)
+        reports |= {(p["batchId"], p["timestamp"]): p for p in query.recentProgress}
+    progress = list(reports.values())
     return {
         "batches": len([p for p in progress if p.get("numInputRows", 0) > 0]),
         "input_rows": sum(p.get("numInputRows", 0) for p in progress),
