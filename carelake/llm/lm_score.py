@@ -3,7 +3,8 @@
 A word's probability mixes its relative frequency after the word before it,
 its relative frequency in the corpus, and a uniform share.  The weights depend
 on how often the word before was seen, and expectation-maximisation learns
-them on documents whose own counts are taken out of the corpus counts.
+them on all training documents, each one's own counts taken out of the corpus
+counts.
 
 The counts cover every training document, and no machine holds them all.
 Documents are dealt to blocks and n-grams to shards by their hashes.  Each
@@ -26,8 +27,6 @@ BLOCK_BYTES = 4 << 20
 #: Bits of a word pair's key beyond those that number the corpus's bytes: at any size, fewer than one pair in 500,000
 #: takes the count of another.
 SPARE_BITS = 16
-#: Every so many blocks, one serves to learn the weights.
-LEARN_EVERY = 16
 #: Contexts are grouped by the power of two of their count.
 CONTEXT_GROUPS = 48
 #: Cells a decade when probabilities are counted for learning, and the least exponent.
@@ -127,9 +126,13 @@ class _Counted:
 
 
 def _shares(pair: np.ndarray, context: np.ndarray, word: np.ndarray, total) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Relative frequency after the context and alone, and the context's group."""
+    """Relative frequency after the context and alone, and the context's group.
+
+    A pair whose key is another's too may count more often than its context;
+    its share is still at most 1.
+    """
     group = np.minimum(np.ceil(np.log2(np.maximum(context, 0) + 1)).astype(int), CONTEXT_GROUPS - 1)
-    return pair / np.maximum(context, 1), word / np.maximum(total, 1), group
+    return np.minimum(pair, context) / np.maximum(context, 1), word / np.maximum(total, 1), group
 
 
 def _learner(tokens: int, pair_bits: int):
@@ -205,13 +208,12 @@ def language_scores(docs: DataFrame, train: Column, id_col: str = "doc_id", text
     answers = stored(spark, asked.groupBy("shard").applyInArrow(_answer, ANSWER_SCHEMA), "ngram-counts")
     tokens, types = (int(n or 0) for n in answers.agg(F.sum("tokens"), F.sum("types")).first())
 
-    def in_blocks(condition: str, function, schema: str) -> DataFrame:
-        return (dealt.where(condition).groupBy("block").cogroup(answers.where(condition).groupBy("block"))
-                .applyInArrow(function, schema))
+    def in_blocks(function, schema: str) -> DataFrame:
+        return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(function, schema)
 
-    cells = in_blocks(f"block % {LEARN_EVERY} = 0", _learner(tokens, pair_bits), "context long, after long, alone long, n long")
+    cells = in_blocks(_learner(tokens, pair_bits), "context long, after long, alone long, n long")
     cells = cells.groupBy("context", "after", "alone").agg(F.sum("n")).toPandas().to_numpy(float).reshape(-1, 4)
     weights = learned_weights(cells, types)
-    scored = in_blocks("true", _scorer(tokens, types, weights, pair_bits), SCORE_SCHEMA)
+    scored = in_blocks(_scorer(tokens, types, weights, pair_bits), SCORE_SCHEMA)
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                          "base_score", "score")
