@@ -15,13 +15,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.frames import id_and_text
+from carelake.llm.frames import id_and_text, sized, stored
 
 SPACE = r"[\x20\x09-\x0D]+"
 SPACE_CHARS = " \t\n\x0b\x0c\r"
 BUCKETS = 10_000
-#: Trusted documents that the target counts are taken from, at most.
-TRUSTED_DOCS = 20_000
 #: Mean log ratio below which a document is rejected, and the n-grams of ratio 0 added to each document, so that a few
 #: odd words don't condemn a short text.
 MIN_RATIO, PRIOR_GRAMS = -0.25, 20
@@ -60,13 +58,12 @@ def _grams(words: Column) -> Column:
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log of trusted over corpus probability for each bucket, from all documents.
 
-    ``trusted`` holds ids of good documents; the first ``TRUSTED_DOCS`` in the
-    order of a hash are used, which bounds what is broadcast.  What reaches
-    the driver are two counts a bucket.
+    ``trusted`` holds ids of good documents, and all of them count.  What
+    reaches the driver are two counts a bucket.
     """
-    ids = (trusted.select(F.col("doc_id").cast("long").alias("trusted_id")).dropna().distinct()
-           .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(TRUSTED_DOCS))
-    grams = (docs.join(F.broadcast(ids), docs["doc_id"] == ids["trusted_id"], "left")
+    ids = trusted.select(F.col("doc_id").cast("long").alias("trusted_id")).dropna().distinct()
+    ids = stored(docs.sparkSession, ids, "trusted")
+    grams = (docs.join(sized(ids), docs["doc_id"] == ids["trusted_id"], "left")
              .select(F.col("trusted_id").isNotNull().cast("long").alias("good"), _words(F.col("text")).alias("words"))
              .select("good", F.explode(_grams(F.col("words"))).alias("bucket")))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("good").alias("good")).collect()
