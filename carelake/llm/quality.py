@@ -2,8 +2,9 @@
 
 How likely a document is under the n-grams of trusted text, against those of
 the whole corpus, is measured per n-gram and compared with a fixed threshold.
-N-grams are single words and the pairs of characters that meet where two words
-do; they are hashed to a fixed number of buckets.
+N-grams are single words, pairs of neighbouring words, and the pairs of
+characters that meet where two words do; they are hashed to a fixed number of
+buckets.  The ratios are averaged over the words and the gaps between them.
 
 Everything is built from Spark expressions.  Words stay in their row as an
 array, so nothing but bucket counts is shuffled.
@@ -48,11 +49,17 @@ def _repeated_words(windows: Column) -> Column:
 
 
 def _grams(words: Column) -> Column:
-    """Buckets of a text's words and of the characters that meet between them."""
-    single = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
-    meeting = F.transform(words, lambda w, i: F.pmod(
-        F.xxhash64(F.right(w, F.lit(1)), F.left(F.get(words, i + 1), F.lit(1))), F.lit(BUCKETS)).cast("int"))
-    return F.concat(single, F.slice(meeting, 1, F.greatest(F.size(words) - 1, F.lit(0))))
+    """Buckets of a text's words and of the characters that meet between them; above these, of pairs of words."""
+    def bucket(*parts: Column) -> Column:
+        return F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
+
+    def between(buckets: Column) -> Column:
+        return F.slice(buckets, 1, F.greatest(F.size(words) - 1, F.lit(0)))
+
+    single = F.transform(words, lambda w: bucket(w))
+    meeting = F.transform(words, lambda w, i: bucket(F.right(w, F.lit(1)), F.left(F.get(words, i + 1), F.lit(1))))
+    pairs = F.transform(words, lambda w, i: bucket(w, F.get(words, i + 1)) + BUCKETS)
+    return F.concat(single, between(meeting), between(pairs))
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
@@ -67,11 +74,13 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
              .select(F.col("trusted_id").isNotNull().cast("long").alias("good"), _words(F.col("text")).alias("words"))
              .select("good", F.explode(_grams(F.col("words"))).alias("bucket")))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("good").alias("good")).collect()
-    every, good = np.ones(BUCKETS), np.ones(BUCKETS)
+    every, good = np.ones(2 * BUCKETS), np.ones(2 * BUCKETS)
     for bucket, n, n_good in counts:
         every[bucket] += n
         good[bucket] += n_good
-    return np.round(np.log(good / good.sum()) - np.log(every / every.sum()), 4)
+    every, good = (n.reshape(2, BUCKETS) for n in (every, good))
+    return np.round(np.log(good / good.sum(axis=1, keepdims=True))
+                    - np.log(every / every.sum(axis=1, keepdims=True)), 4).ravel()
 
 
 def quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -99,7 +108,7 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     total = F.aggregate("grams", F.lit(0.0), lambda a, g: a + F.get(ratios, g))
     ruled = counted.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                            _repeated_words(F.col("windows")).cast("long").alias("n_repeat_words"),
-                           (total / (F.size("grams") + PRIOR_GRAMS)).alias("mean_log_ratio"))
+                           (total / (2 * F.col("n_words") - 1 + PRIOR_GRAMS)).alias("mean_log_ratio"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return ruled.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         failed.alias("base_failed"), (~failed & (F.col("mean_log_ratio") >= MIN_RATIO)).alias("kept"),
