@@ -168,13 +168,15 @@ class _Verifier:
         A document's shingles are put in order, common ones last.  ``rest``
         counts those from this one on; two documents whose first shared one
         is this share no more than the lesser rest.  A shingle is left out
-        where even that is under ``percent`` of the set.
+        where even that is under ``percent`` of the set.  Rows that repeat a
+        document count once.
         """
-        each = self.sets(ids).select(F.col("doc_id").alias("node"), F.size("shingles").alias("size"),
-                                     F.explode("shingles").alias("key"))
+        sets = self.sets(ids).withColumn("set", F.xxhash64("shingles")).dropDuplicates(["doc_id", "set"])
+        each = sets.select(F.col("doc_id").alias("node"), "set", F.size("shingles").alias("size"),
+                           F.explode("shingles").alias("key"))
         common = stored(ids.sparkSession, each.groupBy("key").count().where(F.col("count") > CROWD)
                         .select("key", F.lit(True).alias("common")), "near-dedup-common")
-        place = F.row_number().over(Window.partitionBy("node").orderBy(F.col("common").asc_nulls_first(), "key"))
+        place = F.row_number().over(Window.partitionBy("node", "set").orderBy(F.col("common").asc_nulls_first(), "key"))
         return (each.join(sized(common), "key", "left").withColumn("rest", F.col("size") - place + 1)
                 .where(100 * F.col("rest") >= self.percent * F.col("size")).select("key", "node", "size", "rest"))
 
