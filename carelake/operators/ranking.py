@@ -46,3 +46,32 @@ def position_within_groups(df: DataFrame, groups: list[str], order: list[Column]
     out = numbered.join(stats, cond).withColumn(
         name, (F.col("_roff") + F.col("_rl") - F.col("_rmin") + F.lit(1)).cast("int"))
     return out.drop("_rl", "_rmin", "_roff", *[f"_rg_{g}" for g in groups]).drop(numbered["_rp"]).drop(stats["_rp"])
+
+
+def running_totals(df: DataFrame, groups: list[str], order: list[Column], totals: dict[str, str],
+                   num_partitions: int | None = None) -> DataFrame:
+    """Add, for each ``{name: column}``, the sum of ``column`` over the earlier rows of the group.
+
+    The sums leave out the row itself.  As in ``position_within_groups``, a
+    group is cut into ranges of the order, each summed by itself, so that a
+    group with nearly all rows is no single task.  Null group values form
+    their own group; rows must not tie on ``order``.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *[F.col(g).asc_nulls_first() for g in groups], *order)
+              .withColumn("_range", F.spark_partition_id()).checkpoint(eager=True))
+    names = {f"_sum{i}": (name, column) for i, (name, column) in enumerate(totals.items())}
+    inside = Window.partitionBy("_range", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    below = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy("_range", *groups).agg(*[F.sum(column).alias(k) for k, (_, column) in names.items()])
+    sums = sums.select(F.col("_range").alias("_r"), *[F.col(g).alias(f"_g_{g}") for g in groups],
+                       *[F.coalesce(F.sum(k).over(below), F.lit(0)).alias(k) for k in names])
+    same = F.col("_range") == F.col("_r")
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    placed = ranged.withColumns({f"_in{k}": F.coalesce(F.sum(column).over(inside), F.lit(0))
+                                 for k, (_, column) in names.items()}).join(sums, same)
+    return placed.select(*df.columns, *[(F.col(k) + F.col(f"_in{k}")).alias(name)
+                                        for k, (name, _) in names.items()])

@@ -14,7 +14,7 @@ from carelake.operators.graph import connected_components, reachable
 from carelake.operators.labels import stratified_split
 from carelake.operators.privacy import noisy_counts
 from carelake.operators.quality import exact_quartiles
-from carelake.operators.ranking import position_within_groups
+from carelake.operators.ranking import position_within_groups, running_totals
 from carelake.operators.risk import readmission_predictions
 from carelake.operators.sequence import ordered_sequence
 
@@ -153,3 +153,12 @@ def test_rule_score_boundaries(spark):
         assert out[f"p{i}"]["readmission_risk_score"] == score
     assert out["p6"]["top_risk_factors"] == ["Advanced Age (75+)"]
     assert out["p0"]["top_risk_factors"] == [] and out["p0"]["risk_tier"] == "Low Risk"
+
+
+def test_running_totals_equal_a_plain_loop(spark):
+    rnd = random.Random(1)
+    rows = [(g, i, rnd.randint(0, 9)) for g, n in (("a", 900), (None, 40), ("b", 1)) for i in range(n)]
+    shuffled = rnd.sample(rows, len(rows))
+    df = spark.createDataFrame(shuffled, "g string, i int, v int")
+    got = {(r.g, r.i): r.before for r in running_totals(df, ["g"], [F.col("i").desc()], {"before": "v"}).collect()}
+    assert got == {(g, i): sum(v for h, j, v in rows if h == g and j > i) for g, i, _ in rows}
