@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import exact_dedup, lm_score, near_dedup, packing, pieces, pii, quality, secrets, toxicity
+from carelake.llm import (
+    exact_dedup, lm_score, near_dedup, packing, pieces, pii, quality, secrets, toxicity, urls, whitening,
+)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +73,27 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as ids of a SentencePiece vocabulary, decoded again as a proof."""
     return pieces.encode_documents(documents(spark, data_dir))
+
+
+#: Sites with rules of their own.
+SITE_RULES = [
+    urls.UrlRule("org/", "allow", site=True),
+    urls.UrlRule("example.org/es/", "block", site=True),
+    urls.UrlRule("example.org/en/1", "block", site=True),
+    urls.UrlRule("com/fr/", "allow", site=True),
+    urls.UrlRule("com/de/", "block", site=True),
+]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL may be read, by the sites' rules and the list of unwanted pages."""
+    return urls.judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"), SITE_RULES + urls.UNWANTED)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding, one row each."""
+    vectors = whitening.whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"), components=4)
+    each = vectors.select("vec_id", "n", "deviation", "identity_error",
+                          F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part"))
+    return each.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened",
+                       "part.explained", "identity_error")
