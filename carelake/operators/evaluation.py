@@ -8,9 +8,11 @@ is ``score >= threshold``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelake.operators.ranking import running_totals
+
 
 def scored_set(predictions: DataFrame, split: DataFrame, threshold: float = 0.5,
                score: str = "readmission_risk_score") -> DataFrame:
@@ -89,26 +91,23 @@ def classification_report(scored: DataFrame) -> DataFrame:
 
 
 def _score_steps(scored: DataFrame) -> DataFrame:
-    """Per distinct test score: positives and negatives at it and at or above it, plus class totals.
+    """Per distinct test score: positives and negatives at it (pos, neg) and above it (pos_above, neg_above).
 
-    The running totals run over distinct scores only (three for the rule
-    score, at most the test rows for a model), never over the rows.
+    The running totals are spread over ranges of the score, so a model that
+    gives nearly every row its own score is no single task.
     """
-    t = _test(scored)
-    totals = t.agg(F.count_if(F.col("actual") == 1).alias("P"), F.count_if(F.col("actual") == 0).alias("N"))
-    per = (t.where(F.col("score").isNotNull()).groupBy("score")
+    per = (_test(scored).where(F.col("score").isNotNull()).groupBy("score")
            .agg(F.count_if(F.col("actual") == 1).alias("pos"), F.count_if(F.col("actual") == 0).alias("neg")))
-    w = Window.orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    steps = per.withColumns({"cum_pos": F.sum("pos").over(w), "cum_neg": F.sum("neg").over(w)})
-    return steps.crossJoin(F.broadcast(totals))
+    return running_totals(per, [], [F.col("score").desc()], {"pos_above": "pos", "neg_above": "neg"})
 
 
 def roc_curve(scored: DataFrame) -> DataFrame:
     """False and true positive rates at each distinct test score, plus the origin (null threshold)."""
-    steps = _score_steps(scored)
-    pts = steps.select(F.col("score").alias("threshold"),
-                       F.try_divide(F.col("cum_neg").cast("double"), F.col("N").cast("double")).alias("fpr"),
-                       F.try_divide(F.col("cum_pos").cast("double"), F.col("P").cast("double")).alias("tpr"))
+    totals = _test(scored).agg(F.count_if(F.col("actual") == 1).alias("P"), F.count_if(F.col("actual") == 0).alias("N"))
+    reached = lambda above, at, total: F.try_divide((F.col(above) + F.col(at)).cast("double"), F.col(total).cast("double"))
+    pts = _score_steps(scored).crossJoin(F.broadcast(totals)).select(
+        F.col("score").alias("threshold"), reached("neg_above", "neg", "N").alias("fpr"),
+        reached("pos_above", "pos", "P").alias("tpr"))
     origin = scored.sparkSession.range(1).select(F.lit(None).cast("double").alias("threshold"),
                                                  F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     return origin.unionByName(pts)
@@ -116,18 +115,12 @@ def roc_curve(scored: DataFrame) -> DataFrame:
 
 def roc_auc(scored: DataFrame) -> DataFrame:
     """Area under the ROC curve: P(random positive outscores random negative), ties counting half."""
-    t = _test(scored)
-    totals = t.agg(F.count_if(F.col("actual") == 1).alias("positives"),
-                   F.count_if(F.col("actual") == 0).alias("negatives"))
-    per = (t.where(F.col("score").isNotNull()).groupBy("score")
-           .agg(F.count_if(F.col("actual") == 1).alias("pos"), F.count_if(F.col("actual") == 0).alias("neg")))
-    above = Window.orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    per = per.withColumn("pos_above", F.coalesce(F.sum("pos").over(above), F.lit(0)))
-    scored_n = (t.where(F.col("score").isNotNull())
-                .agg(F.count_if(F.col("actual") == 1).alias("sp"), F.count_if(F.col("actual") == 0).alias("sn")))
-    wins = per.agg(F.sum(F.col("neg") * (F.col("pos_above") + F.col("pos") * F.lit(0.5))).alias("wins"))
-    out = wins.crossJoin(scored_n).crossJoin(totals)
-    return out.select(
+    totals = _test(scored).agg(F.count_if(F.col("actual") == 1).alias("positives"),
+                               F.count_if(F.col("actual") == 0).alias("negatives"))
+    wins = _score_steps(scored).agg(
+        F.sum(F.col("neg") * (F.col("pos_above") + F.col("pos") * F.lit(0.5))).alias("wins"),
+        F.sum("pos").alias("sp"), F.sum("neg").alias("sn"))
+    return wins.crossJoin(totals).select(
         F.when((F.col("sp") > 0) & (F.col("sn") > 0),
                F.col("wins") / (F.col("sp").cast("double") * F.col("sn").cast("double"))).alias("roc_auc"),
         "positives", "negatives")

@@ -78,24 +78,30 @@ def missing_value_counts(training: DataFrame, columns: list[str] | None = None)
                        F.try_divide(F.col("m.null_count").cast("double"), F.col("_n").cast("double")).alias("null_share"))
 
 
-def stratified_split(training: DataFrame, label: str = "has_readmission", key: str = "patient_id",
-                     test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    """Send the first round(test_fraction x n) rows of each class, ordered by md5('seed:key'), to test.
+def with_split(training: DataFrame, label: str = "has_readmission", key: str = "patient_id",
+               test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """Add ``split``: 'test' for the first round(test_fraction x n) rows of each class, ordered by md5('seed:key').
 
     The order inside a class is an exact, balanced global sort (see
     ``position_within_groups``), so the split is reproducible and exact at
-    any size; ``sampleBy`` would only give approximate shares.
+    any size, also where a key repeats; ``sampleBy`` would only give
+    approximate shares.  The rows are computed once, before they are ranked.
     """
-    hashed = training.select(key, label).withColumn(
-        "_h", F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string"))))
+    hashed = training.withColumn("_h", F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string"))))
     ranked = position_within_groups(hashed, [label], [F.col("_h").asc()], "_pos")
-    sizes = training.groupBy(label).agg(F.count(F.lit(1)).alias("_cn"))
-    sizes = sizes.withColumn("_ntest", F.floor(F.col("_cn") * F.lit(test_fraction) + F.lit(0.5)))
-    joined = ranked.join(F.broadcast(sizes), ranked[label].eqNullSafe(sizes[label])).drop(sizes[label])
-    return joined.select(key, label, F.when(F.col("_pos") <= F.col("_ntest"), F.lit("test"))
+    sizes = ranked.groupBy(F.col(label).alias("_class")).agg(F.count(F.lit(1)).alias("_cn"))
+    joined = ranked.join(F.broadcast(sizes), F.col(label).eqNullSafe(F.col("_class")))
+    tests = F.floor(F.col("_cn") * F.lit(test_fraction) + F.lit(0.5))
+    return joined.select(*training.columns, F.when(F.col("_pos") <= tests, F.lit("test"))
                          .otherwise(F.lit("train")).alias("split"))
 
 
+def stratified_split(training: DataFrame, label: str = "has_readmission", key: str = "patient_id",
+                     test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """Key, label and split of every training row (see ``with_split``)."""
+    return with_split(training.select(key, label), label, key, test_fraction, seed)
+
+
 def class_balance(split: DataFrame, label: str = "has_readmission") -> DataFrame:
     """Count and share of each class overall ('all') and within the train and test splits."""
     per = split.groupBy("split", label).agg(F.count(F.lit(1)).alias("rows"))

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from carelake.operators import approx as AP
 from carelake.operators import audit as AU
+from carelake.operators import census as CE
+from carelake.operators import claims as CL
+from carelake.operators import demand as DM
 from carelake.operators import evaluation as EV
 from carelake.operators import features as FT
 from carelake.operators import identity as ID
@@ -24,6 +27,7 @@ from carelake.operators import reports as RP
 from carelake.operators import risk as R
 from carelake.operators import training as TR
 from carelake.operators.expectations import expectation_report
+from carelake.plans import readmission_models as RM
 from carelake.plans.refresh import refresh_all_layers
 from carelake.session import run_folder
 from carelake.sources import tables as TB
@@ -451,14 +455,14 @@ def trained_run(spark: SparkSession, data_dir: str) -> str:
     if key not in _RUNS:
         L = _model_layers(spark, data_dir)
         path = run_folder(spark, "readmission_model")
-        TR.train_readmission_model(spark, L.training, L.split, path).collect()
+        TR.train_readmission_model(spark, L.training, path).collect()
         _RUNS[key] = path
     return _RUNS[key]
 
 
 def train_readmission_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    L = _model_layers(spark, data_dir)
-    return TR.train_readmission_model(spark, L.training, L.split, run_folder(spark, "readmission_model"))
+    training = _model_layers(spark, data_dir).training
+    return TR.train_readmission_model(spark, training, run_folder(spark, "readmission_model"))
 
 
 def model_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -478,3 +482,41 @@ def model_readmission_predictions_job(spark: SparkSession, data_dir: str) -> Dat
     scored = L.features.join(probs, "patient_id", "left")
     return R.readmission_predictions(scored, DEFAULT_AS_OF, score=F.col("_model_probability"),
                                      model_version=meta["model_version"])
+
+
+# models judged by later visits
+def readmission_with_cutoff_job(spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01") -> DataFrame:
+    L = _layers(spark, data_dir)
+    return RM.readmission_with_cutoff(L.patients, L.encounters, cutoff, run_folder(spark, "readmission_after_cutoff"))
+
+
+def quarterly_model_retraining_job(spark: SparkSession, data_dir: str, first_quarter: str = "2025-01-01",
+                                   quarters: int = 4) -> DataFrame:
+    L = _layers(spark, data_dir)
+    return RM.quarterly_retraining(L.patients, L.encounters, first_quarter, quarters,
+                                   run_folder(spark, "quarterly_models"))
+
+
+def prediction_confidence_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    L = _layers(spark, data_dir)
+    return RM.prediction_confidence(L.patients, L.encounters, as_of, run_folder(spark, "prediction_confidence"))
+
+
+# capacity, claims and demand
+def inpatient_census_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CE.inpatient_census(CE.inpatient_stays(_layers(spark, data_dir).encounters))
+
+
+def claim_settlements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settlements of all claims, with the denials per insurer and the answers without a visit stored beside them."""
+    root = run_folder(spark, "claim_settlements")
+    table = CL.SettlementTable(spark, root)
+    table.add(_layers(spark, data_dir).raw("claim_responses"))
+    settlements = table.settlements()
+    CL.denial_summary(settlements).write.parquet(f"{root}/denials")
+    TB.append_record(spark, f"{root}/runs", {"answers_without_encounter": table.unassigned().count()})
+    return settlements
+
+
+def procedure_demand_forecast_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return DM.publish_demand(_layers(spark, data_dir).procedures, as_of, run_folder(spark, "procedure_demand"))

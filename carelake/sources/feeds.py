@@ -48,6 +48,7 @@ TABLE_NAMES = {
     "procedures": "raw_procedures",
     "organizations": "raw_organizations",
     "payers": "raw_payers",
+    "claim_responses": "claim_responses",
     "org_access": "org_access",
     "audit_log": "audit_log",
     "lineage_log": "lineage_log",

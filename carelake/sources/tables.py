@@ -8,6 +8,7 @@ completed.  A streaming sink's own file log is never rewritten in place.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import math
 import time
 import uuid
@@ -72,6 +73,23 @@ def new_version(table_root: str) -> str:
     return f"{table_root}/v-{uuid.uuid4().hex[:12]}"
 
 
+def append_record(spark: SparkSession, path: str, record: dict) -> None:
+    """Add one record, such as the parameters and figures of a run, to a small log of JSON lines."""
+    line = json.dumps({"recorded_at": time.time(), **record}, default=str)
+    spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("append").text(path)
+
+
+def read_records(spark: SparkSession, path: str) -> list[dict]:
+    """All records of a log, oldest first."""
+    return sorted((json.loads(r[0]) for r in spark.read.text(path).collect()), key=lambda r: r["recorded_at"])
+
+
+def kept(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back, so that later steps don't compute it again."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def clustered_write(df: DataFrame, path: str, keys: list[str], partition_by: dict[str, Column] | None = None,
                     num_files: int | None = None) -> None:
     """Write so that each file covers a narrow range of ``keys`` and rows are sorted by them.
