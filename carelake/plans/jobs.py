@@ -28,6 +28,7 @@ from carelake.operators import risk as R
 from carelake.operators import training as TR
 from carelake.operators.expectations import expectation_report
 from carelake.plans import readmission_models as RM
+from carelake.plans.datasets import publish_datasets
 from carelake.plans.refresh import refresh_all_layers
 from carelake.session import run_folder
 from carelake.sources import tables as TB
@@ -432,6 +433,13 @@ def refresh_all_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
+def publish_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all datasets, publish them by name, and return the data dictionary."""
+    target = run_folder(spark, "layers")
+    refresh_all_layers(spark, data_dir, target, DEFAULT_AS_OF)
+    return publish_datasets(spark, target)
+
+
 def clustered_rewrite_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "clustered_encounters")
     TB.clustered_write(_layers(spark, data_dir).encounters, out, ["patient_id", "encounter_date"])

@@ -14,12 +14,13 @@ import json
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from carelake.operators import clean as C
 from carelake.operators import features as FT
 from carelake.operators import marts as M
 from carelake.operators import risk as R
+from carelake.plans.datasets import DATASETS, dataset_path, write_dataset
 from carelake.sources.feeds import FEEDS
 from carelake.sources.tables import current_location, new_version, switch_to
 from carelake.streaming.bronze import ingest_feed, stream_silver
@@ -27,31 +28,34 @@ from carelake.streaming.bronze import ingest_feed, stream_silver
 STREAMED_SILVER = ("patients", "encounters", "procedures")
 
 
-def _build_batch(spark: SparkSession, v: str, as_of) -> dict[str, DataFrame]:
-    """Batch datasets in dependency order, from the bronze and silver tables of version ``v``."""
+def _write_batch(spark: SparkSession, version: str, batch: str, as_of) -> dict[str, dict]:
+    """Write the batch datasets in dependency order, each built from tables already written.
+
+    Returns the rule counts of the two dimension tables.
+    """
     read = spark.read.parquet
-    patients, encounters, procedures = (read(f"{v}/silver/{f}") for f in STREAMED_SILVER)
-    organizations = C.clean_organizations(read(f"{v}/bronze/organizations"))
-    payers = C.clean_payers(read(f"{v}/bronze/payers"))
-    demo = C.patient_demographics(patients, as_of)
-    seq = M.encounter_sequence(encounters)
-    journey = M.patient_journey(seq, demo)
-    features = FT.readmission_features(demo, journey, FT.recent_activity(encounters, 5), as_of)
-    return {
-        "silver_organizations": organizations,
-        "silver_payers": payers,
-        "silver_patient_demographics": demo,
-        "silver_encounter_procedures": C.encounter_procedures(encounters, procedures),
-        "gold_patient_encounter_summary": M.patient_encounter_summary(encounters, patients),
-        "gold_patient_cost_analysis": M.patient_cost_analysis(encounters, procedures, demo),
-        "gold_patient_journey": journey,
-        "gold_organization_performance": M.organization_performance(organizations, encounters, procedures, demo),
-        "gold_payer_coverage": M.payer_coverage(encounters, payers, demo),
-        "gold_procedure_trends": M.procedure_trends(procedures, encounters),
-        "gold_procedure_cost_analysis": M.procedure_cost_analysis(procedures, encounters),
-        "ml_readmission_features": features,
-        "ml_readmission_predictions": R.readmission_predictions(features, as_of, sort=False),
-    }
+    patients, encounters, procedures = (read(f"{version}/silver/{f}") for f in STREAMED_SILVER)
+    organization_rules, payer_rules = Observation("silver_organizations"), Observation("silver_payers")
+
+    def written(name: str, df: DataFrame) -> DataFrame:
+        return write_dataset(df, dataset_path(version, batch, name), name)
+
+    organizations = written("silver_organizations",
+                            C.clean_organizations(read(f"{version}/bronze/organizations"), organization_rules))
+    payers = written("silver_payers", C.clean_payers(read(f"{version}/bronze/payers"), payer_rules))
+    people = written("silver_patient_demographics", C.patient_demographics(patients, as_of))
+    written("silver_encounter_procedures", C.encounter_procedures(encounters, procedures))
+    written("gold_patient_encounter_summary", M.patient_encounter_summary(encounters, patients))
+    written("gold_patient_cost_analysis", M.patient_cost_analysis(encounters, procedures, people))
+    journey = written("gold_patient_journey", M.patient_journey(M.encounter_sequence(encounters), people))
+    written("gold_organization_performance", M.organization_performance(organizations, encounters, procedures, people))
+    written("gold_payer_coverage", M.payer_coverage(encounters, payers, people))
+    written("gold_procedure_trends", M.procedure_trends(procedures, encounters))
+    written("gold_procedure_cost_analysis", M.procedure_cost_analysis(procedures, encounters))
+    features = written("ml_readmission_features", FT.readmission_features(
+        people, journey, FT.recent_activity(encounters, 5), as_of))
+    written("ml_readmission_predictions", R.readmission_predictions(features, as_of, sort=False))
+    return {"silver_organizations": organization_rules.get, "silver_payers": payer_rules.get}
 
 
 def refresh_all_layers(spark: SparkSession, landing_dir: str, target: str, as_of: str | _dt.date,
@@ -59,28 +63,22 @@ def refresh_all_layers(spark: SparkSession, landing_dir: str, target: str, as_of
     """Run every layer in order; return (dataset, row_count) rows and the run record.
 
     The run record holds the version folder, the rule counts observed by
-    each silver stream and the run's duration.
+    each silver table and the run's duration.
     """
     started = time.time()
     version = current_location(spark, target)
     if full or version is None:
         version = new_version(target)
-    counts: dict[str, int] = {}
-    observed: dict[str, list] = {}
+    observed: dict[str, list | dict] = {}
     for feed in FEEDS:
         ingest_feed(spark, landing_dir, feed, f"{version}/bronze/{feed}", f"{version}/_checkpoints/bronze_{feed}", as_of)
     for feed in STREAMED_SILVER:
         rep = stream_silver(spark, f"{version}/bronze/{feed}", feed, f"{version}/silver/{feed}",
                             f"{version}/_checkpoints/silver_{feed}")
         observed[f"silver_{feed}"] = rep["observed"]
-    for feed in FEEDS:
-        counts[f"bronze_{feed}"] = spark.read.parquet(f"{version}/bronze/{feed}").count()
-    for feed in STREAMED_SILVER:
-        counts[f"silver_{feed}"] = spark.read.parquet(f"{version}/silver/{feed}").count()
     batch_dir = f"{version}/batch-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:6]}"
-    for name, df in _build_batch(spark, version, as_of).items():
-        df.write.parquet(f"{batch_dir}/{name}")
-        counts[name] = spark.read.parquet(f"{batch_dir}/{name}").count()
+    observed |= _write_batch(spark, version, batch_dir, as_of)
+    counts = {name: spark.read.parquet(dataset_path(version, batch_dir, name)).count() for name in DATASETS}
     switch_to(spark, version, batch_dir)
     switch_to(spark, target, version)
     record = {"version": version, "batch": batch_dir, "observed": observed, "full": full,

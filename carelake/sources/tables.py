@@ -42,6 +42,15 @@ def data_files(spark: SparkSession, path: str) -> tuple[int, int]:
     return count, size
 
 
+def folders(spark: SparkSession, path: str) -> list[str] | None:
+    """Names of the files and folders in ``path``, hidden ones left out; None if it doesn't exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    return [name for name in names if not name.startswith(("_", "."))]
+
+
 def has_stream_log(spark: SparkSession, path: str) -> bool:
     """Whether a stream writes this table, so that readers follow its log and see no other files."""
     fs, p = _fs(spark, f"{path}/_spark_metadata")
@@ -90,6 +99,16 @@ def kept(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def publish(spark: SparkSession, name: str, path: str, comment: str) -> None:
+    """Let SQL find the table at ``path`` under ``name``, in place of what the name stood for before.
+
+    A view is replaced at once, so the name never stands for nothing, and it
+    shows rows that a stream adds later.
+    """
+    quote = lambda text: text.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` COMMENT '{quote(comment)}' AS SELECT * FROM parquet.`{path}`")
+
+
 def clustered_write(df: DataFrame, path: str, keys: list[str], partition_by: dict[str, Column] | None = None,
                     num_files: int | None = None) -> None:
     """Write so that each file covers a narrow range of ``keys`` and rows are sorted by them.
@@ -98,14 +117,13 @@ def clustered_write(df: DataFrame, path: str, keys: list[str], partition_by: dic
     filter on a key reads few files.  With ``partition_by`` each range of keys
     is split into folders, and null partition values get their own; this makes
     up to one file for each range and folder, so it suits few folders.
+    Without ``num_files``, Spark merges small ranges as it runs.
     """
-    spark = df.sparkSession
-    n = num_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = list((partition_by or {}).keys())
     if partition_by:
         df = df.withColumns(partition_by)
     ranges, order = ([F.col(c).asc_nulls_first() for c in cols] for cols in (keys, parts + keys))
-    out = df.repartitionByRange(n, *ranges).sortWithinPartitions(*order).write.mode("errorifexists")
+    out = df.repartitionByRange(*([num_files] if num_files else []), *ranges).sortWithinPartitions(*order).write.mode("errorifexists")
     if parts:
         out = out.partitionBy(*parts)
     out.parquet(path)

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from carelake.operators import clean as C
 from carelake.sources.feeds import FEED_SCHEMAS, TABLE_NAMES
+from carelake.sources.tables import append_record
 
 
 def stream_scan(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
@@ -25,10 +26,14 @@ def stream_scan(spark: SparkSession, folder: str, schema: T.StructType, file_glo
 
 def stream_feed(spark: SparkSession, landing_dir: str, feed: str, file_glob: str | None = None,
                 **kwargs) -> DataFrame:
-    """Stream one raw feed: by default the ``<raw table>*.parquet`` files or folders of ``landing_dir``."""
+    """Stream one raw feed: the file or folder ``<raw table>.parquet`` of ``landing_dir``.
+
+    With ``file_glob``, the files of ``landing_dir`` whose names fit it.
+    """
     if file_glob:
         return stream_scan(spark, landing_dir, FEED_SCHEMAS[feed], file_glob, **kwargs)
-    return stream_scan(spark, f"{landing_dir}/{TABLE_NAMES[feed]}*.parquet", FEED_SCHEMAS[feed], **kwargs)
+    # Spark streams a single file only by a pattern; this one fits no other name
+    return stream_scan(spark, f"{landing_dir}/{TABLE_NAMES[feed]}.parque[t]", FEED_SCHEMAS[feed], **kwargs)
 
 
 def append_stream(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
@@ -39,7 +44,8 @@ def append_stream(df: DataFrame, path: str, checkpoint: str, partition_by: list[
     retried batch never duplicates rows.  Spark remembers only the last
     reports of a query, so they are gathered while it runs.
     """
-    writer = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    counted = df.observe("appended", F.count(F.lit(1)).alias("rows"))
+    writer = counted.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if query_name:
@@ -49,24 +55,46 @@ def append_stream(df: DataFrame, path: str, checkpoint: str, partition_by: list[
     while not done:
         done = query.awaitTermination(1)
         reports |= {(p["batchId"], p["timestamp"]): p for p in query.recentProgress}
-    progress = list(reports.values())
+    observed = [p["observedMetrics"] for p in reports.values() if p.get("numInputRows", 0) > 0]
     return {
-        "batches": len([p for p in progress if p.get("numInputRows", 0) > 0]),
-        "input_rows": sum(p.get("numInputRows", 0) for p in progress),
-        "observed": [p.get("observedMetrics", {}) for p in progress if p.get("observedMetrics")],
+        "batches": len(observed),
+        "appended_rows": sum(o["appended"]["rows"] for o in observed),
+        "observed": [{k: v for k, v in o.items() if k != "appended"} | {"appended": o["appended"]["rows"]}
+                     for o in observed],
     }
 
 
+# columns by which most queries look up rows of a feed
+FEED_LAYOUT = {
+    "patients": ["STATE", "Id"],
+    "encounters": ["PATIENT", "START"],
+    "procedures": ["PATIENT", "START"],
+    "organizations": ["STATE", "Id"],
+    "payers": ["STATE_HEADQUARTERED", "Id"],
+}
+
+
+def laid_out(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Deal each micro-batch to files that cover narrow ranges of ``keys``.
+
+    Spark reads a batch once more to find the ranges; in return, later
+    queries on a key skip most files.  Rules that count rows must come after
+    this step, or they count that reading too.
+    """
+    return stream.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys])
+
+
 def ingest_feed(spark: SparkSession, landing_dir: str, feed: str, bronze_path: str, checkpoint: str,
                 as_of: str | _dt.date | None = None, max_files_per_trigger: int | None = None,
                 file_glob: str | None = None) -> dict:
     """Append unread rows of a raw feed to its bronze table with ``ingestion_date``.
 
     Nothing is parsed, filtered or deduplicated.  The table is partitioned by
-    ingestion date, so a reload of one day touches one folder.
+    ingestion date, so a reload of one day touches one folder, and its files
+    are laid out by the feed's main keys.
     """
     stream = stream_feed(spark, landing_dir, feed, file_glob, max_files_per_trigger=max_files_per_trigger)
-    stamped = stream.withColumn("ingestion_date", C.as_of_date(as_of))
+    stamped = laid_out(stream, FEED_LAYOUT[feed]).withColumn("ingestion_date", C.as_of_date(as_of))
     return append_stream(stamped, bronze_path, checkpoint, ["ingestion_date"], f"bronze_{feed}")
 
 
@@ -85,19 +113,11 @@ def stream_silver(spark: SparkSession, bronze_path: str, feed: str, silver_path:
     """
     schema = T.StructType(FEED_SCHEMAS[feed].fields + [T.StructField("ingestion_date", T.DateType())])
     bronze = spark.readStream.schema(schema).parquet(bronze_path)
-    silver = SILVER_BUILDERS[feed](bronze, f"silver_{feed}")
+    keys = ["Id", "STATE"] if feed == "patients" else FEED_LAYOUT[feed]
+    silver = SILVER_BUILDERS[feed](laid_out(bronze, keys), f"silver_{feed}")
     return append_stream(silver, silver_path, checkpoint, query_name=f"silver_{feed}")
 
 
-def register_table(spark: SparkSession, name: str, path: str, comment: str) -> None:
-    """Name a written Parquet table in the session catalog, with its comment."""
-    spark.catalog.createTable(name, path=path, source="parquet", description=comment)
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def drop_resent_copies(stream: DataFrame) -> DataFrame:
     """Keep the first arrival of each distinct complete row (nulls equal), across batches and restarts.
 
@@ -110,10 +130,29 @@ def drop_resent_copies(stream: DataFrame) -> DataFrame:
     return stream.withColumn("_row_digest", digest).dropDuplicates(["_row_digest"]).drop("_row_digest")
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def stream_distinct_encounters(spark: SparkSession, landing_dir: str, path: str, checkpoint: str,
                                max_files_per_trigger: int | None = None, file_glob: str | None = None) -> dict:
-    """Stream raw encounters into a table holding each distinct row once; reports copies dropped."""
+    """Stream raw encounters into a table holding each distinct row once.
+
+    The state, a digest of every row so far, lies on the executors' disks and
+    in the checkpoint, so its size isn't bound by memory.  The report tells
+    for each batch how many rows came in and how many copies were dropped;
+    the same counts are added to ``<checkpoint>-runs``.
+    """
     raw = stream_feed(spark, landing_dir, "encounters", file_glob, max_files_per_trigger=max_files_per_trigger)
     counted = raw.observe("encounters_in", F.count(F.lit(1)).alias("rows_in"))
-    report = append_stream(drop_resent_copies(counted), path, checkpoint, query_name="distinct_encounters")
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    spark.conf.set(provider, ROCKSDB)
+    try:
+        report = append_stream(drop_resent_copies(counted), path, checkpoint, query_name="distinct_encounters")
+    finally:
+        spark.conf.set(provider, before) if before else spark.conf.unset(provider)
+    for batch in report["observed"]:
+        rows_in = batch["encounters_in"]["rows_in"]
+        batch |= {"encounters_in": rows_in, "dropped_copies": rows_in - batch["appended"]}
+        append_record(spark, f"{checkpoint}-runs", batch)
     return report

@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 from carelake.operators.marts import encounter_sequence, patient_journey
 from carelake.plans.incremental import refresh_changed_keys
 from carelake.plans.layers import Layers
-from carelake.sources.feeds import feed_location
+from carelake.plans.datasets import DATASETS, publish_datasets
+from carelake.plans.refresh import refresh_all_layers
+from carelake.sources.feeds import FEED_SCHEMAS, FEEDS, feed_location
+from carelake.sources.tables import read_records
 from carelake.streaming.bronze import ingest_feed, stream_distinct_encounters
+from carelake.streaming.widening import streamed_rows, take_in_parts
 
 
 def test_ingest_restart_and_new_file(spark, sf0001):
@@ -65,3 +69,66 @@ def test_feed_stored_as_folder_is_streamed_whole(spark, sf0001):
     raw.repartition(3).write.parquet(f"{work}/landing/raw_patients.parquet")
     ingest_feed(spark, f"{work}/landing", "patients", f"{work}/bronze", f"{work}/ck")
     assert spark.read.parquet(f"{work}/bronze").count() == raw.count() > 0
+
+
+def test_neighbours_of_a_feed_are_not_read(spark, tmp_path):
+    row = lambda i: spark.createDataFrame([(i,)], "Id string").select("Id", *[
+        F.lit(None).cast(f.dataType).alias(f.name) for f in FEED_SCHEMAS["payers"].fields if f.name != "Id"])
+    for name in ("raw_payers", "raw_payers_old", "raw_payers.parquet.bak"):
+        row(name).write.parquet(f"{tmp_path}/landing/{name}.parquet")
+    ingest_feed(spark, f"{tmp_path}/landing", "payers", f"{tmp_path}/bronze", f"{tmp_path}/ck")
+    assert [r.Id for r in spark.read.parquet(f"{tmp_path}/bronze").collect()] == ["raw_payers"]
+
+
+def test_dropped_copies_are_counted_across_restarts(spark, tmp_path):
+    schema = FEED_SCHEMAS["encounters"]
+    visits = lambda *ids: spark.createDataFrame([(i, *[None] * (len(schema) - 1)) for i in ids], schema).coalesce(1)
+    reports = []
+    for ids in (["a", "b", "a"], ["b", "c"]):
+        visits(*ids).write.mode("append").parquet(f"{tmp_path}/in/raw_encounters.parquet")
+        reports += stream_distinct_encounters(spark, f"{tmp_path}/in", f"{tmp_path}/t", f"{tmp_path}/ck")["observed"]
+    assert reports == [{"encounters_in": 3, "appended": 2, "dropped_copies": 1},
+                       {"encounters_in": 2, "appended": 1, "dropped_copies": 1}]
+    assert len(read_records(spark, f"{tmp_path}/ck-runs")) == 2
+    assert sorted(r.Id for r in spark.read.parquet(f"{tmp_path}/t").collect()) == ["a", "b", "c"]
+
+
+def test_streamed_table_gains_columns_and_turns_parts_away(spark, tmp_path):
+    schema = spark.createDataFrame([], "Id string, cost double").schema
+    parts = {  # made up for the test
+        "p1": ("Id string, cost double", [("a", 1.0)]), "p2": ("extra int, COST double, id string", [(7, 2.0, "b")]),
+        "p3": ("Id string", [("c",)]), "p4": ("Id string, cost string", [("d", "4")]), "p5": ("Id string, cost double", [("e", 5.0)]),
+        "p6": ("Id string, cost double, extra string", [("f", 6.0, "x")]),
+    }
+    reasons, rows = {}, []
+    for name, (kind, data) in parts.items():
+        spark.createDataFrame(data, kind).write.parquet(f"{tmp_path}/in/{name}")
+        report = take_in_parts(spark, f"{tmp_path}/in", schema, f"{tmp_path}/t", f"{tmp_path}/ck")
+        reasons |= {part: check.reason for part, check in report["parts"].items()}
+        rows.append(report["appended_rows"])
+    assert rows == [1, 1, 0, 0, 1, 0]
+    assert reasons == {"p1": "accepted", "p2": "accepted", "p3": "column cost is missing", "p5": "accepted",
+                       "p4": "column cost changed type from double to string",
+                       "p6": "column extra changed type from int to string"}
+    assert sorted(map(tuple, streamed_rows(spark, f"{tmp_path}/t").select("Id", "cost", "extra").collect())) == [
+        ("a", 1.0, None), ("b", 2.0, 7), ("e", 5.0, None)]
+
+
+def test_published_names_follow_each_refresh(spark, sf0001, tmp_path):
+    for feed in FEEDS:
+        spark.read.parquet(feed_location(sf0001, feed)).limit(300).write.parquet(f"{tmp_path}/in/raw_{feed}.parquet")
+    _, run = refresh_all_layers(spark, f"{tmp_path}/in", f"{tmp_path}/out", "2026-01-01")
+    assert run["observed"]["silver_payers"]["rows"] == spark.read.parquet(f"{tmp_path}/in/raw_payers.parquet").count()
+    dictionary = publish_datasets(spark, f"{tmp_path}/out")
+    payers = spark.table("gold_payer_coverage").count()
+    assert dictionary.select("dataset").distinct().count() == 21 and dictionary.where("table_comment = ''").isEmpty()
+    extra = spark.read.parquet(f"{tmp_path}/in/raw_encounters.parquet").where("PATIENT IS NOT NULL").limit(1)
+    extra.withColumn("Id", F.lit("late")).write.mode("append").parquet(f"{tmp_path}/in/raw_encounters.parquet")
+    refresh_all_layers(spark, f"{tmp_path}/in", f"{tmp_path}/out", "2026-01-01")
+    publish_datasets(spark, f"{tmp_path}/out")
+    assert spark.sql("SELECT count(*) FROM silver_encounter_procedures WHERE encounter_id = 'late'").first()[0] == 1
+    assert spark.table("bronze_encounters").count() == 301 and spark.table("gold_payer_coverage").count() == payers
+    names = [t.name for t in spark.catalog.listTables()]
+    assert len(names) == len(set(names))
+    for name in set(names) & set(DATASETS):
+        spark.sql(f"DROP VIEW {name}")

@@ -36,7 +36,7 @@ def test_streamed_tables_take_rows_only_from_their_stream(spark, tmp_path):
     batch = spark.createDataFrame([("a",), ("b",)], "Id string")
     batch.coalesce(1).write.parquet(f"{tmp_path}/in")
     report = append_stream(stream_scan(spark, f"{tmp_path}/in", batch.schema), f"{tmp_path}/t", f"{tmp_path}/c")
-    assert (report["batches"], report["input_rows"]) == (1, 2)
+    assert (report["batches"], report["appended_rows"]) == (1, 2)
     check = append_evolving(spark, f"{tmp_path}/t", batch)
     assert not check.accepted and "stream" in check.reason
 
