@@ -55,9 +55,10 @@ class PartVisitor:
 
     def visit(self, parts: list[dict]) -> tuple[str, list[dict]]:
         out, attached, at = [], [], 0
-        for part in parts:
-            piece = escape(part["text"] or "") if part["type"] == "text" else PLACEHOLDERS[part["type"]]
-            if part["type"] != "text":
+        for part in filter(None, parts):
+            attachment = part["type"] in PLACEHOLDERS
+            piece = PLACEHOLDERS[part["type"]] if attachment else escape(part["text"] or "")
+            if attachment:
                 tokens = getattr(self, f"visit_{part['type']}")(part)
                 attached.append({"kind": part["type"], "ref": part["ref"], "tokens": tokens, "at": at})
             out.append(piece)
@@ -81,7 +82,8 @@ def format_conversations(turns: DataFrame, parts_col: str | None = None) -> Data
     typed parts.  ``loss_start`` and ``loss_end`` bound an assistant's text in
     its block (code points), and are null for other roles.  Turns are ordered
     by turn, nulls first, repeated numbers by role and content; repeated rows
-    are turns of their own.  Null text is empty, a null role is a role without
+    are turns of their own.  A part of any other type, or of none, counts as
+    text.  Null text is empty, a null role is a role without
     a name, and rows without conv_id form one conversation.  An empty table
     gives an empty result; extra columns are ignored.
     """

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.frames import id_and_text, stored, without
+from carelake.llm.frames import filled, id_and_text, sized, stored
 
 SPLITTER_CHARS = 24
 NO_ID = np.iinfo(np.int64).min
@@ -107,6 +107,22 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           keep: str = "smallest") -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all columns unchanged."""
-    dropped = exact_duplicates(docs, id_col, text_col, keep).filter("not kept and doc_id <> keep_id")
-    return without(docs, dropped.select(F.col("doc_id").alias(id_col)), id_col).dropDuplicates([id_col, text_col])
+    """``docs`` with one row of each group of equal texts, all columns unchanged.
+
+    Rows are told apart by id and text, so another text under the same id
+    stays.
+    """
+    rows = stored(docs.sparkSession, exact_duplicates(docs, id_col, text_col, keep).select(
+        F.col("doc_id").alias("_id"), F.col("keep_id").alias("_keep"), F.col("text_sha256").alias("_digest"), "kept"),
+        "exact-duplicates")
+    digest = F.sha2(filled(docs[text_col]), 256)
+    same = docs[id_col].cast("long").eqNullSafe(F.col("_id")) & (digest == F.col("_digest"))
+    others = docs.join(sized(stored(docs.sparkSession, rows.where(~F.col("_id").eqNullSafe(F.col("_keep"))), "copies")),
+                       same, "left_anti")
+    # rows that repeat both id and text: usually none, so that most tables aren't shuffled
+    again = rows.where(~F.col("kept") & F.col("_id").eqNullSafe(F.col("_keep"))).select("_id", "_digest").distinct()
+    again = stored(docs.sparkSession, again, "repeated-rows")
+    if again.isEmpty():
+        return others
+    repeated = others.join(sized(again), same, "left_semi").dropDuplicates([id_col, text_col])
+    return others.join(sized(again), same, "left_anti").unionByName(repeated)

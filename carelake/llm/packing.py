@@ -23,11 +23,13 @@ from carelake.llm.frames import id_and_text, stored
 
 #: Splits text into the units that byte-level BPE encodes one by one.
 UNIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Tokens that the vocabulary defines beside its ranks; they stand whole wherever a text holds them.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
 END_ID = 2
-#: Words whose ids a worker remembers.
-REMEMBERED_WORDS = 400_000
-#: Pieces that one task packs.
-GROUP_PIECES = 50_000
+#: Words whose ids a worker remembers, and the longest of them.
+REMEMBERED_WORDS, REMEMBERED_CHARS = 400_000, 64
+#: Pieces that one task packs, and fewer if it also holds their ids.
+GROUP_PIECES, GROUP_PIECES_WITH_IDS = 50_000, 10_000
 PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -35,7 +37,7 @@ PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long
 def _encoding(ranks_file: str) -> tiktoken.Encoding:
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("documents", pat_str=UNIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("documents", pat_str=UNIT_PATTERN, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS)
 
 
 class _Touching(Exception):
@@ -52,12 +54,14 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise _Touching
-        ids = self[word] = id_bytes(self.encoding, self.before + word)
+        ids = id_bytes(self.encoding, self.before + word)
+        if len(word) <= REMEMBERED_CHARS:
+            self[word] = ids
         return ids
 
 
 def id_bytes(encoding: tiktoken.Encoding, text: str) -> bytes:
-    return np.array(encoding.encode_ordinary(text), "<u4").tobytes()
+    return np.array(encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
 
 class Encoder:
@@ -75,6 +79,8 @@ class Encoder:
         if len(self.first) + len(self.later) > REMEMBERED_WORDS:
             self.first.clear()
             self.later.clear()
+        if any(token in text for token in ADDED_TOKENS):
+            return id_bytes(self.encoding, text)
         head, *rest = text.split(" ")
         try:
             return self.first[head] + b"".join(map(self.later.__getitem__, rest))
@@ -89,7 +95,7 @@ def cut(tokens: int, size: int) -> list[tuple[int, int]]:
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, size: int, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+                 text_col: str = "text", with_ids: bool = False) -> DataFrame:
     """Every document's pieces of at most ``size`` tokens, its end token included."""
     end = np.array([END_ID], "<u4").tobytes()
 
@@ -99,14 +105,20 @@ def token_pieces(docs: DataFrame, ranks_file: str, size: int, id_col: str = "doc
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 ids = encode(text.as_py()) + end
-                rows += [(doc_id, k, start, n, zlib.crc32(ids[4 * start:4 * (start + n)]))
-                         for k, (start, n) in enumerate(cut(len(ids) // 4, size))]
-            columns = list(zip(*rows)) or [()] * 5
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), *[pa.int64()] * 3))],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"])
-
-    return id_and_text(docs, id_col, text_col).mapInArrow(pieces, PIECES_SCHEMA)
+                for k, (start, n) in enumerate(cut(len(ids) // 4, size)):
+                    own = ids[4 * start:4 * (start + n)]
+                    rows.append((doc_id, k, start, n, zlib.crc32(own), own if with_ids else b""))
+            *columns, own = list(zip(*rows)) or [()] * 6
+            arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), *[pa.int64()] * 3))]
+            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+            if with_ids:
+                ends = np.cumsum([0, *columns[3]]).astype(np.int32)
+                arrays.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(own), "<i4")))
+                names.append("ids")
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
+
+    schema = PIECES_SCHEMA + ", ids array<int>" * with_ids
+    return id_and_text(docs, id_col, text_col).mapInArrow(pieces, schema)
 
 
 class _Shelf:
@@ -179,17 +191,16 @@ def pack(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pack_documents(docs: DataFrame, ranks_file: str | None = None, size: int = 1024, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
-    """One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
+                   text_col: str = "text", with_ids: bool = False) -> DataFrame:
+    """One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset, and ids if asked for.
 
     ``ranks_file`` is a byte-level BPE vocabulary; by default the one in the
-    folder that TOKENIZER_DIR names.  Strings that look like special tokens are
-    ordinary text.  Null and empty texts are one end token; repeated rows are
+    folder that TOKENIZER_DIR names.  Null and empty texts are one end token; repeated rows are
     packed each; an empty table gives an empty result; extra columns are
     ignored.
     """
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = stored(docs.sparkSession, token_pieces(docs, ranks_file, size, id_col, text_col), "token-pieces")
+    pieces = stored(docs.sparkSession, token_pieces(docs, ranks_file, size, id_col, text_col, with_ids), "token-pieces")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [b for b in batches if b.num_rows]
@@ -203,5 +214,6 @@ def pack_documents(docs: DataFrame, ranks_file: str | None = None, size: int = 1
                                                  names=[*b.schema.names, "sequence_id", "offset"])
                 at = to
 
-    groups = -(-pieces.count() // GROUP_PIECES) or 1
-    return pieces.repartition(groups).mapInArrow(packed, PIECES_SCHEMA + ", sequence_id long, offset long")
+    groups = -(-pieces.count() // (GROUP_PIECES_WITH_IDS if with_ids else GROUP_PIECES)) or 1
+    schema = PIECES_SCHEMA + ", ids array<int>" * with_ids + ", sequence_id long, offset long"
+    return pieces.repartition(groups).mapInArrow(packed, schema)

@@ -18,12 +18,13 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carelake.llm.frames import id_and_text, text_slices
 
 SPACE = "▁"
-#: Words whose ids a worker remembers.
-REMEMBERED_WORDS = 600_000
+#: Characters of the words whose ids a worker remembers.
+REMEMBERED_CHARS = 6_000_000
 SLICE_BYTES = 2 << 20
 #: A character that no piece holds, which is written as its bytes, and the place before a word.
 NO_PIECE, NOTHING = -1, -2
@@ -69,18 +70,54 @@ class Pieces:
         self.codes = np.zeros((len(self.ids), self.lengths.max()), np.uint32)
         for row, i in enumerate(self.ids.tolist()):
             self.codes[row, :self.lengths[row]] = [ord(c) for c in self.text[i]]
+        self._build_merges()
         self.known = np.array([-1]), np.array([True])
         self.words: dict[str, np.ndarray] = {}
+        self.remembered = 0
 
-    def merged(self, text: str) -> list[str]:
-        """The model's merges of a short text: the best-scored pair first, leftmost of equals."""
-        parts = list(text)
-        while True:
-            scores = [self.score.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            if not scores or max(scores) == -np.inf:
-                return parts
-            k = scores.index(max(scores))
-            parts[k:k + 2] = [parts[k] + parts[k + 1]]
+    def _build_merges(self) -> None:
+        """The two parts that each piece was last merged from, worked out from the shortest pieces up.
+
+        Pieces are numbered in the order in which the model merges them,
+        single characters first; these are their own parts.
+        """
+        ordered = sorted(self.id, key=lambda p: (len(p) > 1, -self.score[p]))
+        number = {p: n for n, p in enumerate(ordered)}
+        self.number = np.zeros(self.ids[-1] + 1, np.int64)
+        self.number[[self.id[p] for p in ordered]] = np.arange(len(ordered))
+        splits = np.array([(number[p[:k]], number[p[k:]], n, len(p)) for n, p in enumerate(ordered)
+                           for k in range(1, len(p)) if p[:k] in number and p[k:] in number])
+        keys = splits[:, 0] * len(ordered) + splits[:, 1]
+        order = np.argsort(keys)
+        self.pairs, self.pair_gives = keys[order], splits[order, 2]
+        self.parts = np.repeat(np.arange(len(ordered))[:, None], 2, axis=1)
+        self.whole = np.array([len(p) == 1 for p in ordered])
+        for length in range(2, self.lengths.max() + 1):
+            first, second, piece, _ = splits[splits[:, 3] == length].T
+            fits = self.whole[first] & self.whole[second] & self.unmerged(first, second, piece)
+            self.parts[piece[fits]] = np.stack([first[fits], second[fits]], axis=1)
+            self.whole[piece[fits]] = True
+
+    def unmerged(self, first: np.ndarray, second: np.ndarray, limit: np.ndarray) -> np.ndarray:
+        """Whether no merge before ``limit`` joins each two neighbours or parts of them.
+
+        Merges are taken back one by one, the latest first.  If the parts then
+        side by side form a piece that comes before the merge just taken back,
+        the model would have joined these instead.
+        """
+        apart, rows = np.ones(len(first), bool), np.arange(len(first))
+        while len(rows):
+            key = first * len(self.parts) + second
+            at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+            joined = (self.pairs[at] == key) & (self.pair_gives[at] < limit)
+            apart[rows[joined]] = False
+            left, right = self.parts[first, 1], self.parts[second, 0]
+            back = np.where(left == first, False, (first > second) | (right == second))
+            more = ~joined & (back | (right != second))
+            limit = np.where(back, first, second + 1)[more]  # of equal merges the left one comes first
+            first, second = np.where(back, left, first)[more], np.where(back, second, right)[more]
+            rows = rows[more]
+        return apart
 
     def stay_apart(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Whether the model leaves each pair of pieces as it is; each pair is worked out once."""
@@ -89,10 +126,12 @@ class Pieces:
         near = np.minimum(np.searchsorted(known, keys), len(known) - 1)
         new = np.unique(keys[known[near] != keys])
         if len(new):
-            fresh = []
-            for a, b in zip(*(x.tolist() for x in np.divmod(new, self.ids[-1] + 2))):
-                pair = [self.text[i] for i in (a - 2, b - 1) if i >= 0]
-                fresh.append(b - 1 == NO_PIECE or a - 2 == NO_PIECE or self.merged("".join(pair)) == pair)
+            a, b = np.divmod(new, self.ids[-1] + 2)
+            a, b = a - 2, b - 1
+            fresh = (b == NO_PIECE) | self.whole[self.number[b]]
+            both = np.flatnonzero(fresh & (a >= 0) & (b >= 0))
+            pair = self.number[a[both]], self.number[b[both]]
+            fresh[both] = self.unmerged(*pair, np.full(len(both), len(self.parts)))
             at = np.searchsorted(known, new)
             self.known = known, answers = np.insert(known, at, new), np.insert(answers, at, fresh)
         return answers[np.searchsorted(known, keys)]
@@ -121,6 +160,7 @@ class Pieces:
     def learn(self, words: list[str]) -> None:
         """Encode ``words`` together and remember their ids."""
         text = "\0".join(words)
+        self.remembered += len(text)
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
         sizes = np.array([len(w) for w in words])
         firsts = np.cumsum(sizes + 1) - sizes - 1
@@ -155,8 +195,9 @@ class Pieces:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; an empty text has none."""
-        if len(self.words) > REMEMBERED_WORDS:
+        if self.remembered > REMEMBERED_CHARS:
             self.words.clear()
+            self.remembered = 0
         split = [_words(t) for t in texts]
         new = list(dict.fromkeys(w for words in split for w in words if w not in self.words))
         if new:
@@ -211,3 +252,23 @@ def encode_documents(docs: DataFrame, model_file: str | None = None, id_col: str
                 names=["doc_id", "ids", "round_trip"])
 
     return id_and_text(docs, id_col, text_col).mapInArrow(encoded, "doc_id long, ids array<int>, round_trip boolean")
+
+
+def decode_documents(encoded: DataFrame, model_file: str | None = None, id_col: str = "doc_id",
+                     ids_col: str = "ids") -> DataFrame:
+    """doc_id and text of each row's ids; the other way round from ``encode_documents``.
+
+    Null and empty lists give an empty text, and null ids are skipped.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = _pieces(model_file)
+        for batch in batches:
+            texts = [pieces.decode(ids) for ids in batch.column("ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())],
+                                             names=["doc_id", "text"])
+
+    rows = encoded.select(encoded[id_col].cast("long").alias("doc_id"), F.coalesce(
+        F.array_compact(encoded[ids_col]), F.array()).cast("array<int>").alias("ids"))
+    return rows.mapInArrow(decoded, "doc_id long, text string")

@@ -32,7 +32,7 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"[ :]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
-LOGIN = re.compile(r"([^\s/:@]{1,256}:[^\s/@]{1,256})@[A-Za-z0-9]")
+LOGIN = re.compile(r"([^\s/:@]++:[^\s/@]++)@[A-Za-z0-9]")
 SPANS_SCHEMA = "doc_id long, spans array<struct<kind:string,start:int,end:int>>"
 
 
@@ -63,7 +63,7 @@ def _anchors() -> ahocorasick.Automaton:
 
 def _numbers(text: str, start: int, stop: int) -> Iterator[tuple[str, int, int]]:
     for m in IP.finditer(text, start, stop):
-        if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) < 4 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
             yield "ip", *m.span()
     for m in CARD.finditer(text, start, stop):
         if 16 <= len(digits := _digits(m[0])) <= 19 and luhn(digits):

@@ -27,6 +27,8 @@ ASSIGNED_CHARS = 12
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 BASE_KINDS = ("assign", "access", "hex")
+#: Matches whose places are added up at once.
+SLICE = 256
 SPANS = "array<struct<start:int,end:int,rank:int,kind:string>>"
 
 
@@ -44,6 +46,7 @@ class CharacterClass:
 CLASSES = (
     CharacterClass("entropy_mixed", r"[A-Za-z0-9+/_=-]{24,}", ("[0-9]", "[a-z]", "[A-Z]"), 24, 4.0),
     CharacterClass("entropy_upper", r"[A-Z0-9]{20,}", ("[0-9]", "[A-Z]"), 20, 3.6),
+    CharacterClass("entropy_lower", r"(?<![A-Za-z0-9])[a-z0-9]{20,}(?![A-Za-z0-9])", ("[0-9]", "[g-z]"), 20, 3.6),
 )
 #: Strings of high entropy that are no secrets: UUIDs, and placeholders of documentation.
 ALLOWED = (r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"(?i)example|placeholder|changeme")
@@ -63,7 +66,20 @@ def _spans(text: Column, pattern: str, rank: int, kind: str, passes) -> Column:
         return F.struct(end.alias("at"), F.when(match["passes"], F.concat(state["found"], F.array(span)))
                         .otherwise(state["found"]).cast(SPANS).alias("found"))
 
-    found = F.aggregate(sizes, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda s: s["found"])
+    def joined(state: Column, part: Column) -> Column:
+        """The spans of a slice, moved to where the slice begins."""
+        moved = F.transform(part["found"], lambda s: F.struct(
+            (s["start"] + state["at"]).alias("start"), (s["end"] + state["at"]).alias("end"), s["rank"].alias("rank"),
+            s["kind"].alias("kind")))
+        return F.struct((state["at"] + part["at"]).alias("at"),
+                        F.concat(state["found"], F.array(moved)).cast(f"array<{SPANS}>").alias("found"))
+
+    # adding to a list copies it, so places are added up in slices and these are joined once
+    begin = F.struct(F.lit(0).alias("at"), none.alias("found"))
+    slices = F.transform(F.sequence(F.lit(0), F.floor((F.size(sizes) - 1) / SLICE).cast("int")),
+                         lambda i: F.aggregate(F.slice(sizes, i * SLICE + 1, F.lit(SLICE)), begin, add))
+    found = F.aggregate(slices, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("found")),
+                        joined, lambda s: F.flatten(s["found"]))
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 
