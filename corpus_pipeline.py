@@ -32,8 +32,8 @@ def privacy_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents' token pieces and their places in sequences of 1024 tokens."""
-    return packing.pack_documents(docs, size=1024)
+    """The documents' token pieces, their ids and their places in sequences of 1024 tokens."""
+    return packing.pack_documents(docs, size=1024, with_ids=True)
 
 
 STAGES = [
