@@ -11,6 +11,7 @@ the model's own byte-pair encoding.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,7 +25,7 @@ from carelake.llm.frames import id_and_text, text_slices
 
 SPACE = "▁"
 #: Characters of the words whose ids a worker remembers.
-REMEMBERED_CHARS = 6_000_000
+REMEMBERED_CHARS = 10_000_000
 SLICE_BYTES = 2 << 20
 #: A character that no piece holds, which is written as its bytes, and the place before a word.
 NO_PIECE, NOTHING = -1, -2
@@ -72,7 +73,7 @@ class Pieces:
             self.codes[row, :self.lengths[row]] = [ord(c) for c in self.text[i]]
         self._build_merges()
         self.known = np.array([-1]), np.array([True])
-        self.words: dict[str, np.ndarray] = {}
+        self.words: dict[str, bytes] = {}
         self.remembered = 0
 
     def _build_merges(self) -> None:
@@ -191,7 +192,7 @@ class Pieces:
                 else:
                     ids.append(piece)
                 at = start
-            self.words[word] = np.array(ids[::-1], np.int32)
+            self.words[word] = array("i", ids[::-1]).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; an empty text has none."""
@@ -202,8 +203,7 @@ class Pieces:
         new = list(dict.fromkeys(w for words in split for w in words if w not in self.words))
         if new:
             self.learn(new)
-        none = np.empty(0, np.int32)
-        return [np.concatenate([self.words[w] for w in words]) if words else none for words in split]
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; bytes that are no UTF-8 become replacement characters."""
