@@ -236,27 +236,34 @@ def organization_performance(organizations: DataFrame, encounters: DataFrame, pr
 def payer_coverage(encounters: DataFrame, payers: DataFrame, demographics: DataFrame) -> DataFrame:
     """Claims, coverage, out-of-pocket totals, rates, class coverage and patient mix per known payer.
 
-    Encounters join the payer dimension (inner) and demographics (left), as
-    row-level joins: a patient sent twice doubles that patient's rows.  The
-    payer dimension is small and the demographics join is skew-split by AQE.
+    Visits are added up per payer and patient first.  Only these sums meet the
+    payers and the patients' demographics, so no payer draws all its visits
+    into one task.  A patient sent twice counts twice, with all visits.
     """
-    demo = demographics.select("patient_id", "age", "age_group")
-    enc = encounters.join(payers.select("payer_id", "payer_name", "state", "city"), "payer_id")
-    rows = enc.join(demo, "patient_id", "left")
-    oop = F.col("total_claim_cost") - F.col("payer_coverage")
-    cls = F.col("encounter_class")
+    claim, covered, cls = F.col("total_claim_cost"), F.col("payer_coverage"), F.col("encounter_class")
+    money = {"claim": claim, "covered": covered, "oop": claim - covered}
+    classes = ("emergency", "inpatient", "outpatient")
+    sums = encounters.where(F.col("payer_id").isNotNull()).groupBy("payer_id", "patient_id").agg(
+        F.count("encounter_id").alias("visits"), F.count(F.lit(1)).alias("rows"),
+        *[F.sum(value).alias(name) for name, value in money.items()],
+        *[F.count(value).alias(f"{name}_rows") for name, value in money.items()],
+        *[F.sum(F.when(cls == c, covered)).alias(c) for c in classes])
+    rows = (sums.join(payers.select("payer_id", "payer_name", "state", "city"), "payer_id")
+            .join(demographics.select("patient_id", "age", "age_group"), "patient_id", "left"))
+    known_age = F.when(F.col("age").isNotNull(), F.col("rows"))
+    total = lambda name, kind: F.sum(name).cast(kind)
+    mean = lambda name, kind: F.round(F.try_divide(F.sum(name), F.sum(f"{name}_rows")), 6).cast(kind)
     agg = rows.groupBy("payer_id", "payer_name", "state", "city").agg(
-        F.count("encounter_id").alias("total_encounters"),
+        F.sum("visits").alias("total_encounters"),
         F.count_distinct("patient_id").alias("unique_patients"),
-        F.sum("total_claim_cost").alias("total_claim_cost"),
-        F.sum("payer_coverage").alias("total_payer_coverage"),
-        F.sum(oop).alias("total_out_of_pocket"),
-        F.avg("total_claim_cost").alias("avg_claim_cost"),
-        F.avg("payer_coverage").alias("avg_payer_coverage_per_encounter"),
-        F.avg(oop).alias("avg_out_of_pocket_per_encounter"),
-        *[F.sum(F.when(cls == c, F.col("payer_coverage")).otherwise(F.lit(0))).alias(f"{c}_coverage")
-          for c in ("emergency", "inpatient", "outpatient")],
-        F.avg("age").alias("avg_patient_age"),
+        total("claim", "decimal(20,2)").alias("total_claim_cost"),
+        total("covered", "decimal(20,2)").alias("total_payer_coverage"),
+        total("oop", "decimal(21,2)").alias("total_out_of_pocket"),
+        mean("claim", "decimal(14,6)").alias("avg_claim_cost"),
+        mean("covered", "decimal(14,6)").alias("avg_payer_coverage_per_encounter"),
+        mean("oop", "decimal(15,6)").alias("avg_out_of_pocket_per_encounter"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(22,2)").alias(f"{c}_coverage") for c in classes],
+        F.try_divide(F.sum(F.col("age") * F.col("rows")).cast("double"), F.sum(known_age)).alias("avg_patient_age"),
         F.size(F.collect_set("age_group")).cast("bigint").alias("age_group_diversity"))
     out = agg.withColumns({
         "coverage_rate": pct_exact(F.col("total_payer_coverage"), F.col("total_claim_cost")),

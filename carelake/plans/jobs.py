@@ -30,7 +30,7 @@ from carelake.operators.expectations import expectation_report
 from carelake.plans import readmission_models as RM
 from carelake.plans.datasets import publish_datasets
 from carelake.plans.refresh import refresh_all_layers
-from carelake.session import run_folder
+from carelake.session import checkpoint_root, run_folder
 from carelake.sources import tables as TB
 from carelake.streaming.bronze import ingest_feed, stream_distinct_encounters
 from carelake.plans.layers import DEFAULT_AS_OF, Layers, ModelLayers, encounters_before
@@ -214,12 +214,22 @@ def utilization_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # privacy
+def _published(df: DataFrame, name: str, comment: str) -> DataFrame:
+    """Write a table apart from those it was made from, and publish it in place of its last version."""
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    TB.publish(spark, name, path, comment)
+    return spark.table(name)
+
+
 def _with_ssn(spark: SparkSession, data_dir: str) -> DataFrame:
     return PV.demographics_with_ssn(_layers(spark, data_dir).raw("patients"), DEFAULT_AS_OF)
 
 
 def masked_patients_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PV.masked_patients(_with_ssn(spark, data_dir))
+    return _published(PV.masked_patients(_with_ssn(spark, data_dir)), "masked_patients",
+                      "Patients without full identity numbers and addresses, for general use")
 
 
 def deidentified_patients_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +237,8 @@ def deidentified_patients_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dev_masked_patients_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PV.dev_masked_patients(_with_ssn(spark, data_dir))
+    return _published(PV.dev_masked_patients(_with_ssn(spark, data_dir)), "dev_patients",
+                      "Pseudonymous copy of the patients for development")
 
 
 def restrict_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,8 +271,17 @@ def org_scoped_risk_worklist_job(spark: SparkSession, data_dir: str, k: int = 10
 K_QUASI_IDS = ["age_group", "gender", "race", "ethnicity", "state", "birth_year"]
 
 
+def _anonymous(df: DataFrame, quasi_ids: list[str], name: str) -> DataFrame:
+    """The rows that at least five share, written as an extract; ``<extract>-runs`` tells how many were suppressed."""
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    extract = TB.kept(PV.k_anonymize(df, quasi_ids, 5), path)
+    TB.append_record(spark, f"{path}-runs", PV.suppressed_count(df, quasi_ids, 5).first().asDict())
+    return extract
+
+
 def k_anonymize_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PV.k_anonymize(deidentified_patients_job(spark, data_dir), K_QUASI_IDS, 5)
+    return _anonymous(deidentified_patients_job(spark, data_dir), K_QUASI_IDS, "anonymous_patients")
 
 
 def l_diversity_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,7 +302,7 @@ def deidentified_research_extract_job(spark: SparkSession, data_dir: str) -> Dat
     deid = rows.select(PV.patient_token(F.col("patient_id")).alias("patient_token"),
                        PV.deid_band(F.col("age")).alias("age_group"),
                        "gender", "state", F.year("birth_date").alias("birth_year"), "risk_tier")
-    return PV.k_anonymize(deid, ["age_group", "gender", "state", "birth_year"], 5)
+    return _anonymous(deid, ["age_group", "gender", "state", "birth_year"], "research_extract")
 
 
 # audit and lineage
@@ -307,7 +327,8 @@ def lineage_downstream_impact_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def duplicate_patient_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ID.duplicate_patient_clusters(_layers(spark, data_dir).raw("patients"))
+    clusters = ID.duplicate_patient_clusters(_layers(spark, data_dir).raw("patients"))
+    return TB.kept(clusters, run_folder(spark, "duplicate_patients"))
 
 
 # approximate aggregates
@@ -381,7 +402,10 @@ def prediction_drift_monitor_job(spark: SparkSession, data_dir: str, baseline_as
                                  current_as_of: str = DEFAULT_AS_OF) -> DataFrame:
     base = point_in_time_layers(spark, data_dir, baseline_as_of).predictions_unsorted
     cur = _layers(spark, data_dir, current_as_of).predictions_unsorted
-    return Q.drift_between(base, cur, DRIFT_COLUMNS)
+    drift = TB.kept(Q.drift_between(base, cur, DRIFT_COLUMNS), run_folder(spark, "prediction_drift"))
+    monitoring = drift.withColumns({"baseline": F.lit(baseline_as_of).cast("date"), "current": F.lit(current_as_of).cast("date")})
+    monitoring.write.mode("append").parquet(f"{checkpoint_root(spark)}/prediction_drift_history")
+    return drift
 
 
 # measures built from proxies
@@ -450,6 +474,8 @@ def apply_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     years, months, days = TB.RETENTION["silver"]
     labelled = TB.apply_retention(_layers(spark, data_dir).encounters, "encounter_date", DEFAULT_AS_OF,
                                   years, months, days)
+    out = run_folder(spark, "retention")
+    TB.write_retention(labelled, "encounter_date", f"{out}/live", f"{out}/archive")
     return labelled.select("encounter_id", "patient_id", "encounter_date", "retention_action")
 
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings a clinical-scale deployment wants: UTC everywhere, adaptive query
 # execution (runtime partition coalescing, skew-join splitting), and
@@ -74,6 +75,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+#: Rows of a table that may be sent to every executor (some 100 MB of keys and figures).
+BROADCAST_ROWS = 1_000_000
+
+
+def measured(df: DataFrame) -> DataFrame:
+    """Compute a table that should be small, and mark it for broadcast if it is; else joins shuffle.
+
+    The other side of the join then isn't dealt out by a few frequent keys
+    before Spark has seen how small this one is.
+    """
+    checkpoint_root(df.sparkSession)
+    found = df.checkpoint(eager=True)
+    return F.broadcast(found) if found.count() <= BROADCAST_ROWS else found
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared root for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")

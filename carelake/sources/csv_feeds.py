@@ -21,25 +21,28 @@ def csv_schema(feed: str) -> T.StructType:
                         + [T.StructField(CORRUPT, T.StringType(), True)])
 
 
-def stream_csv(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+def stream_csv(spark: SparkSession, folder: str, feed: str, line_breaks: bool = True) -> DataFrame:
     """New CSV files of one feed: declared schema, no inference; records with too few or too many
     fields keep their raw text in ``_corrupt_record``.  A file whose header names other columns, or
-    the same in another order, is an error."""
+    the same in another order, is an error.
+
+    With ``line_breaks``, quoted fields may hold line breaks, and each file is read by one task.
+    Without, large files are split among tasks."""
     return (spark.readStream.schema(csv_schema(feed)).option("header", True).option("mode", "PERMISSIVE")
             .option("enforceSchema", False)
-            .option("columnNameOfCorruptRecord", CORRUPT).option("multiLine", True)
+            .option("columnNameOfCorruptRecord", CORRUPT).option("multiLine", line_breaks)
             .option("escape", '"').csv(folder)
             .withColumn("_source_file", F.col("_metadata.file_path")))
 
 
 def ingest_csv_feed(spark: SparkSession, folder: str, feed: str, bronze_path: str, quarantine_path: str,
-                    checkpoint_root: str, as_of: str | _dt.date | None = None) -> dict:
+                    checkpoint_root: str, as_of: str | _dt.date | None = None, line_breaks: bool = True) -> dict:
     """Append well-formed records to bronze and malformed ones, with their file name, to a quarantine.
 
     Two file-sink streams over the same folder, each with its own
     checkpoint, so each side is exactly-once and a restart re-reads no file.
     """
-    src = stream_csv(spark, folder, feed)
+    src = stream_csv(spark, folder, feed, line_breaks)
     cols = [f.name for f in FEED_SCHEMAS[feed].fields]
     good = (src.where(F.col(CORRUPT).isNull())
             .select(*[F.col(c).try_cast(FEED_SCHEMAS[feed][c].dataType).alias(c) for c in cols])
