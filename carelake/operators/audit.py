@@ -76,3 +76,26 @@ def lineage_upstream_closure(log: DataFrame, target: str = "clinic.ml.readmissio
 def lineage_downstream_impact(log: DataFrame, source: str = "clinic.silver.encounters") -> DataFrame:
     """Every table a change to ``source`` reaches, directly or transitively, with the fewest edges."""
     return reachable(lineage_edges(log), source).select(F.col("node").alias("downstream_table"), "depth")
+
+
+def access_review(grants: DataFrame, log: DataFrame, as_of: str, days: int = 90) -> DataFrame:
+    """Per user: what they may see, what they did lately, and where the two don't match.
+
+    Only grants and events before ``as_of`` count.  'unused grant' marks users
+    with grants but no event in the last ``days``, 'no grant' the opposite.
+    """
+    end = F.lit(f"{as_of}T00:00:00Z").cast("timestamp")
+    recent = F.col("event_time") >= end - F.expr(f"INTERVAL {days * 24} HOURS")
+    given = grants.where(F.col("granted_at") < end).groupBy(F.col("user_id").alias("user")).agg(
+        F.count_distinct("organization_id").alias("organizations"), F.sort_array(F.collect_set("role")).alias("roles"),
+        F.max("granted_at").alias("last_granted_at"))
+    email = F.col("user_identity.email")
+    done = log.where(email.isNotNull() & (F.col("event_time") < end)).groupBy(email.alias("user")).agg(
+        F.count_if(recent).alias("recent_events"), F.count_if(recent & F.col("denied")).alias("recent_denied"),
+        F.max("event_time").alias("last_event_at"))
+    count = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    rows = given.join(done, "user", "full").select(
+        "user", count("organizations"), F.coalesce("roles", F.array().cast("array<string>")).alias("roles"),
+        "last_granted_at", count("recent_events"), count("recent_denied"), "last_event_at")
+    granted, active = F.col("organizations") > 0, F.col("recent_events") > 0
+    return rows.withColumn("finding", F.when(granted & ~active, "unused grant").when(~granted & active, "no grant"))

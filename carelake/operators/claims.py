@@ -99,3 +99,27 @@ class SettlementTable:
         merged, location = merged_states(self.spark.read.parquet(self._states())), new_version(self.root)
         merged.write.parquet(location)
         switch_to(self.spark, self.root, location)
+
+
+def receivables_aging(encounters: DataFrame, payers: DataFrame, settlements: DataFrame, as_of: str) -> DataFrame:
+    """Visits and open money per insurer, state of the claim and age of the visit.
+
+    ``settlements`` should know only answers before ``as_of``.  Of re-sent or
+    corrected visits the dearest counts.  Paid claims are left out; visits
+    without any answer are 'unanswered'.
+    """
+    end = F.lit(as_of).cast("date")
+    insurers = payers.where((F.col("payer_name") != "NO_INSURANCE") | F.col("payer_name").isNull()).select(
+        "payer_id", "payer_name")
+    billed = encounters.where(F.col("encounter_id").isNotNull() & (F.col("encounter_date") < end))
+    visits = billed.join(insurers.select("payer_id"), "payer_id", "left_semi").groupBy("encounter_id").agg(
+        F.max(F.struct("total_claim_cost", "payer_coverage", "encounter_date", "payer_id")).alias("visit"))
+    answers = settlements.select("encounter_id", "final_status", "paid_amount")
+    rows = visits.join(answers, "encounter_id", "left").select(
+        "visit.payer_id", F.coalesce("final_status", F.lit("unanswered")).alias("claim_state"),
+        F.datediff(end, "visit.encounter_date").alias("days"),
+        F.greatest(F.coalesce("visit.payer_coverage", F.lit(0)) - F.coalesce("paid_amount", F.lit(0)), F.lit(0)).alias("open"))
+    band = F.when(F.col("days") <= 30, "0-30").when(F.col("days") <= 60, "31-60").when(F.col("days") <= 90, "61-90")
+    sums = rows.where("claim_state <> 'paid'").groupBy("payer_id", "claim_state", band.otherwise("91+").alias("age_band")).agg(
+        F.count(F.lit(1)).alias("visits"), F.sum("open").cast("decimal(22,2)").alias("open_amount"))
+    return sums.join(insurers, "payer_id").select("payer_id", "payer_name", "claim_state", "age_band", "visits", "open_amount")

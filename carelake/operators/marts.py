@@ -332,3 +332,21 @@ def procedure_cost_analysis(procedures: DataFrame, encounters: DataFrame) -> Dat
         F.stddev_samp(F.col("base_cost").cast("double")).alias("stddev_cost"),
         F.min("procedure_date").alias("first_procedure_date"),
         F.max("procedure_date").alias("last_procedure_date"))
+
+
+def spend_ranks(encounters: DataFrame, procedures: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Every patient row's rank by spend within its age band, without shared or skipped ranks.
+
+    Ties go by patient id and address, so the ranks don't depend on the order
+    of the rows.  A band with nearly all patients is ranked by many tasks.
+    """
+    visits = encounters.groupBy("patient_id").agg(F.sum("total_claim_cost").alias("_claims"))
+    treated = procedures.groupBy("patient_id").agg(F.sum("base_cost").alias("_treatments"))
+    ties = ["patient_id", "address", "city", "state", "zip_code"]
+    zero = F.lit(0).cast("decimal(20,2)")
+    rows = (demographics.select("age_group", *ties).join(visits, "patient_id", "left").join(treated, "patient_id", "left")
+            .withColumn("total_healthcare_spend", (F.coalesce("_claims", zero) + F.coalesce("_treatments", zero))
+                        .cast("decimal(21,2)")))
+    order = [F.col("total_healthcare_spend").desc(), *[F.col(c).asc_nulls_first() for c in ties]]
+    return position_within_groups(rows, ["age_group"], order, "cost_rank_in_age_group").select(
+        "age_group", "cost_rank_in_age_group", "total_healthcare_spend", *ties)

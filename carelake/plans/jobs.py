@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators import approx as AP
 from carelake.operators import audit as AU
+from carelake.operators import benchmark as BM
 from carelake.operators import census as CE
 from carelake.operators import claims as CL
 from carelake.operators import demand as DM
@@ -20,6 +21,7 @@ from carelake.operators import evaluation as EV
 from carelake.operators import features as FT
 from carelake.operators import identity as ID
 from carelake.operators import labels as LB
+from carelake.operators import marts as M
 from carelake.operators import privacy as PV
 from carelake.operators import proxies as PX
 from carelake.operators import quality as Q
@@ -554,3 +556,24 @@ def claim_settlements_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def procedure_demand_forecast_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return DM.publish_demand(_layers(spark, data_dir).procedures, as_of, run_folder(spark, "procedure_demand"))
+
+
+def receivables_aging_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    L = _layers(spark, data_dir)
+    known = L.raw("claim_responses").where(F.col("response_time") < F.lit(f"{as_of}T00:00:00Z").cast("timestamp"))
+    return CL.receivables_aging(L.encounters, L.payers, CL.claim_settlements(CL.claim_states(known)), as_of)
+
+
+def readmission_benchmark_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    L = _layers(spark, data_dir)
+    return BM.readmission_benchmark(CE.inpatient_stays(L.encounters), L.patients, as_of)
+
+
+def access_review_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    L = _layers(spark, data_dir)
+    return AU.access_review(L.raw("org_access"), L.raw("audit_log"), as_of)
+
+
+def rank_within_age_band_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = _layers(spark, data_dir)
+    return M.spend_ranks(L.encounters, L.procedures, L.demographics)
