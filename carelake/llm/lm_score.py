@@ -7,9 +7,8 @@ them on all training documents, each one's own counts taken out of the corpus
 counts.
 
 The counts cover every training document, and no machine holds them all.
-Documents are dealt to blocks and n-grams to shards by their hashes.  Each
-block asks each shard for the counts of its distinct n-grams, in sorted order;
-the answer is a list of numbers in that order, so it carries no keys.
+Documents are dealt to blocks by their hashes, and each block learns the totals
+of its own distinct n-grams through an exchange of counts.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.llm.count_exchange import ROW_SCHEMA, CountExchange, unpacked
 from carelake.llm.frames import id_and_text, stored, text_slices
 from carelake.llm.word_hashes import hashed_words, mix, odd_numbers
 
@@ -33,20 +33,9 @@ CONTEXT_GROUPS = 48
 CELLS, LEAST = 10, -18
 END, PAIR_FACTOR = np.uint64(3), odd_numbers(1, 7)[0]
 START = np.uint64(5)
-ASK_SCHEMA = "shard int, block int, keys binary, counts binary"
-ANSWER_SCHEMA = "shard int, block int, totals binary, tokens long, types long"
 SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
-def _packed(numbers: np.ndarray) -> bytes:
-    """64-bit numbers byte plane by byte plane, which compresses well when they are sorted or small."""
-    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
-
-
 class Tokens:
     """Tokens of some documents, each document closed by an end token.
 
@@ -74,51 +63,26 @@ class Tokens:
         return np.concatenate([self.words, self.pairs, np.full(len(self.starts), START)])
 
 
-def _asker(shards: int, pair_bits: int):
-    limits = (np.arange(1, shards, dtype=object) * 2 ** 64 // shards).astype(np.uint64)
-
+def _asker(exchange: CountExchange, pair_bits: int):
     def ask(docs: pa.Table) -> pa.Table:
-        """One block's distinct keys with their counts in training documents, by shard."""
+        """One block's distinct keys with their counts in training documents."""
         tokens = Tokens(docs, pair_bits)
         every, where = np.unique(tokens.keys(), return_inverse=True)
         train = docs.column("train").to_numpy()
         seen = np.concatenate([train[tokens.doc], train[tokens.doc], train])
         counts = np.bincount(where[seen], minlength=len(every))
-        cuts = np.concatenate([[0], np.searchsorted(every, limits), [len(every)]])
-        block = docs.column("block")[0].as_py()
-        return pa.Table.from_pylist(
-            [{"shard": s, "block": block, "keys": _packed(every[a:b]), "counts": _packed(counts[a:b])}
-             for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b],
-            pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]))
+        return exchange.questions(docs.column("block")[0].as_py(), every, counts)
     return ask
 
 
-def _answer(asked: pa.Table) -> pa.Table:
-    """Totals of one shard's keys, for each block in the order of its own sorted keys."""
-    blocks = np.array(asked.column("block").to_pylist())
-    asked_keys = [_unpacked(k) for k in asked.column("keys").to_pylist()]
-    every, where = np.unique(np.concatenate(asked_keys), return_inverse=True)
-    counts = np.concatenate([_unpacked(c) for c in asked.column("counts").to_pylist()])
-    totals = np.bincount(where, counts.astype(float), len(every)).astype(np.uint64)
-    word_totals = totals[(every & np.uint64(1)) == 0]
-    rows = []
-    for block in np.unique(blocks):
-        own = np.unique(np.concatenate([asked_keys[i] for i in np.flatnonzero(blocks == block)]))
-        rows.append({"shard": asked.column("shard")[0].as_py(), "block": int(block),
-                     "totals": _packed(totals[np.searchsorted(every, own)]),
-                     "tokens": 0 if rows else int(word_totals.sum()), "types": 0 if rows else int((word_totals > 0).sum())})
-    return pa.Table.from_pylist(rows, pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("totals", pa.binary()),
-                                                 ("tokens", pa.int64()), ("types", pa.int64())]))
-
-
 class _Counted:
     """A block's tokens with their corpus counts: alone, after the token before, and of that token."""
 
     def __init__(self, docs: pa.Table, answers: pa.Table, pair_bits: int):
         self.tokens = t = Tokens(docs, pair_bits)
         every, self.where = np.unique(t.keys(), return_inverse=True)
-        parts = sorted(zip(answers.column("shard").to_pylist(), answers.column("totals").to_pylist()))
-        self.totals = np.concatenate([_unpacked(p) for _, p in parts]).astype(float)
+        parts = sorted(zip(answers.column("place").to_pylist(), answers.column("totals").to_pylist()))
+        self.totals = np.concatenate([unpacked(p) for _, p in parts]).astype(float)
         n = len(t.doc)
         self.word, self.pair = self.where[:n], self.where[n:2 * n]
         self.context = np.roll(self.word, 1)
@@ -204,8 +168,9 @@ def language_scores(docs: DataFrame, train: Column, id_col: str = "doc_id", text
     dealt = docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"),
                         F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int").alias("block"))
     pair_bits = min(63, size.bit_length() + SPARE_BITS)
-    asked = dealt.select("text", "train", "block").groupBy("block").applyInArrow(_asker(blocks, pair_bits), ASK_SCHEMA)
-    answers = stored(spark, asked.groupBy("shard").applyInArrow(_answer, ANSWER_SCHEMA), "ngram-counts")
+    exchange = CountExchange(blocks)
+    asked = dealt.select("text", "train", "block").groupBy("block").applyInArrow(_asker(exchange, pair_bits), ROW_SCHEMA)
+    answers = stored(spark, exchange.totals(asked), "ngram-counts")
     tokens, types = (int(n or 0) for n in answers.agg(F.sum("tokens"), F.sum("types")).first())
 
     def in_blocks(function, schema: str) -> DataFrame:
