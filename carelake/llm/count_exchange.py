@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Nodes that a node sends to, at most.
-FAN = 64
+FAN = 128
 #: A row for the node ``node`` of step ``level``, from its neighbour number ``place``: keys and counts on the way up,
 #: counts alone on the way down, or ``asked``, the bits that the node keeps for itself.
 ROW = pa.schema([("level", pa.int32()), ("node", pa.int64()), ("place", pa.int32()), ("keys", pa.binary()),
@@ -29,15 +29,25 @@ ROW_SCHEMA = "level int, node long, place int, keys binary, counts binary, asked
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """64-bit numbers byte plane by byte plane, compressed; small numbers take little room."""
-    planes = numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(numbers).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+    """64-bit numbers, each of their bytes' places compressed apart; small numbers take little room."""
+    planes = np.ascontiguousarray(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T)
+    parts = [pa.compress(p.tobytes(), "zstd", asbytes=True) for p in planes]
+    return np.array([len(numbers), *map(len, parts)], np.int64).tobytes() + b"".join(parts)
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    n = int.from_bytes(data[:8], "little")
-    planes = np.frombuffer(pa.decompress(data[8:], n * 8, "zstd"), np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, n).T).view(np.uint64).ravel()
+    n, *sizes = np.frombuffer(data, np.int64, 9).tolist()
+    ends = np.cumsum([72, *sizes]).tolist()
+    planes = [np.frombuffer(pa.decompress(data[a:b], n, "zstd"), np.uint8) for a, b in zip(ends[:-1], ends[1:])]
+    return np.column_stack(planes).view(np.uint64).ravel()
+
+
+def _packed_bits(bits: np.ndarray) -> bytes:
+    return pa.compress(np.packbits(bits).tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked_bits(data: bytes, n: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(pa.decompress(data, (n + 7) // 8, "zstd"), np.uint8), count=n).astype(bool)
 
 
 def _rows(rows: list[dict]) -> pa.Table:
@@ -46,7 +56,7 @@ def _rows(rows: list[dict]) -> pa.Table:
 
 class CountExchange:
     def __init__(self, blocks: int):
-        self.levels = 1
+        self.levels = 2  # also for few blocks, so that small tables take the way of large ones
         while FAN ** self.levels < blocks:
             self.levels += 1
         self.fan = next(n for n in range(1, FAN + 1) if n ** self.levels >= blocks)
@@ -92,7 +102,7 @@ class CountExchange:
             if level == self.levels:
                 words = totals[(every & np.uint64(1)) == 0]
                 return self._answers(level, node, totals, asked, int(words.sum()), int((words > 0).sum()))
-            return _rows([{"level": level, "node": node, "place": child, "asked": np.packbits(bits).tobytes()}
+            return _rows([{"level": level, "node": node, "place": child, "asked": _packed_bits(bits)}
                           for child, bits in asked.items()] + self._upwards(level, node, every, totals))
         return add_up
 
@@ -104,8 +114,7 @@ class CountExchange:
             for row in rows.to_pylist():
                 (kept if row["counts"] is None else told).append(row)
             totals = np.concatenate([unpacked(r["counts"]) for r in sorted(told, key=lambda r: r["place"])])
-            asked = {r["place"]: np.unpackbits(np.frombuffer(r["asked"], np.uint8), count=len(totals)).astype(bool)
-                     for r in kept}
+            asked = {r["place"]: _unpacked_bits(r["asked"], len(totals)) for r in kept}
             return self._answers(level, rows.column("node")[0].as_py(), totals, asked,
                                  sum(r["tokens"] or 0 for r in told), sum(r["types"] or 0 for r in told))
         return tell
