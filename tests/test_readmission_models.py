@@ -4,12 +4,14 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from carelake.operators.clean import clean_encounters, clean_patients
 from carelake.operators.confidence import misfit_counts, with_confidence
 from carelake.operators.cutoff import readmission_dataset
 from carelake.operators.labels import NUMERIC_FEATURES, with_split
-from carelake.operators.training import risk_scores
+from carelake.operators.training import risk_scores, train_readmission_model
 from carelake.plans.readmission_models import quarter_start, quarterly_retraining, readmission_with_cutoff
 from carelake.sources.feeds import FEED_SCHEMAS
 from carelake.sources.tables import read_records
@@ -116,3 +118,25 @@ def test_confidence_covers_the_true_outcome(spark):
     one = with_confidence(table([(0, 0.1), (0, 0.95)]), misfit_counts(table([(0, 0.2), (1, 0.9)]))).collect()
     assert [(r.predicted, r.confidence, r.credibility, r.possible_outcomes) for r in one] == [
         (0, 0.5, 1.0, [0, 1]), (1, 0.5, 1.0, [0, 1])]
+
+
+@pytest.fixture(scope="module")
+def features(spark):
+    """Patients readmitted or not by turns, in a session that has counted rows on the way before."""
+    seen = Observation("seen")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    return spark.range(60).select(
+        F.col("id").cast("string").alias("patient_id"), (F.col("id") % 2).cast("int").alias("has_readmission"),
+        *[(F.col("id") % (i + 2)).cast("double").alias(name) for i, name in enumerate(NUMERIC_FEATURES)])
+
+
+@pytest.fixture(scope="module")
+def run(spark, features, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("forest"))
+    return path, train_readmission_model(spark, features, path, {"num_trees": 3, "max_depth": 3}).first()
+
+
+def test_training_works_after_metrics_were_observed(run):
+    assert (run[1].train_rows, run[1].test_rows, run[1].num_trees) == (48, 12, 3)
+    assert 0 <= run[1].roc_auc <= 1
