@@ -11,7 +11,7 @@ from carelake.operators.clean import clean_encounters, clean_patients
 from carelake.operators.confidence import misfit_counts, with_confidence
 from carelake.operators.cutoff import readmission_dataset
 from carelake.operators.labels import NUMERIC_FEATURES, with_split
-from carelake.operators.training import feature_importance, risk_scores, train_readmission_model
+from carelake.operators.training import feature_importance, model_score, risk_scores, train_readmission_model
 from carelake.plans.readmission_models import quarter_start, quarterly_retraining, readmission_with_cutoff
 from carelake.sources.feeds import FEED_SCHEMAS
 from carelake.sources.tables import read_records
@@ -146,3 +146,8 @@ def test_importance_of_features_after_metrics_were_observed(spark, run):
     rows = feature_importance(spark, run[0]).collect()
     assert [r["rank"] for r in rows] == list(range(1, 21)) and {r.feature for r in rows} == set(NUMERIC_FEATURES)
     assert sum(r.importance for r in rows) == pytest.approx(1)
+
+
+def test_saved_model_scores_patients_after_metrics_were_observed(spark, features, run):
+    rows = model_score(spark, run[0], features).collect()
+    assert len(rows) == 60 and all(0 <= r.probability <= 1 and r.prediction == (r.probability >= 0.5) for r in rows)
