@@ -49,3 +49,11 @@ def test_repeated_and_missing_keys(spark):
     parents = spark.createDataFrame([("x",), (None,)], "Id string")
     missing = orphan_rows([("r", rows, "parent", parents, "Id")]).collect()
     assert sorted(tuple(r) for r in missing) == [("r", "", 1), ("r", "y", 2)]
+
+
+def test_orphans_are_found_without_a_join(spark):
+    rows = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "parent string")
+    parents = spark.createDataFrame([("a",), ("a",), ("c",), (None,)], "Id string")
+    missing = orphan_rows([("r", rows, "parent", parents, "Id"), ("s", parents, "Id", rows, "parent")])
+    assert {tuple(r) for r in missing.collect()} == {("r", "b", 2), ("s", "c", 1)}
+    assert "Join" not in missing._jdf.queryExecution().toString()
