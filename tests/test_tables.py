@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from carelake.functions.arithmetic import pct
 from carelake.operators.quality import duplicate_keys, orphan_rows
 from carelake.sources.schema_evolution import append_evolving, read_evolved
-from carelake.sources.tables import clustered_write
+from carelake.sources.tables import clustered_write, compact, data_files
 from carelake.streaming.bronze import append_stream, stream_scan
 
 
@@ -57,3 +57,12 @@ def test_orphans_are_found_without_a_join(spark):
     missing = orphan_rows([("r", rows, "parent", parents, "Id"), ("s", parents, "Id", rows, "parent")])
     assert {tuple(r) for r in missing.collect()} == {("r", "b", 2), ("s", "c", 1)}
     assert "Join" not in missing._jdf.queryExecution().toString()
+
+
+def test_compaction_keeps_neighbouring_rows_together(spark, tmp_path):
+    spark.range(6000).repartitionByRange(6, "id").sortWithinPartitions("id").write.parquet(f"{tmp_path}/small")
+    size = data_files(spark, f"{tmp_path}/small")[1]
+    done = compact(spark, f"{tmp_path}/table", f"{tmp_path}/small", target_file_bytes=size * 2 // 3)
+    assert (done["files_before"], done["files_after"]) == (6, 2)
+    ids = [r["id"] for r in spark.read.parquet(done["location"]).collect()]
+    assert sorted(ids) == list(range(6000)) and sum(b != a + 1 for a, b in zip(ids, ids[1:])) < 6
