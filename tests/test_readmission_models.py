@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators.clean import clean_encounters, clean_patients
 from carelake.operators.confidence import misfit_counts, with_confidence
-from carelake.operators.cutoff import readmission_dataset
+from carelake.operators.cutoff import dataset_from_history, readmission_dataset, visit_history
 from carelake.operators.labels import NUMERIC_FEATURES, with_split
 from carelake.operators.training import feature_importance, model_score, risk_scores, train_readmission_model
 from carelake.plans.readmission_models import quarter_start, quarterly_retraining, readmission_with_cutoff
@@ -56,6 +56,14 @@ def test_features_end_and_labels_begin_at_the_cutoff(spark, patients):
     assert {r.patient_id: r.has_readmission for r in until} == {"a": 0, "b": 0}
 
 
+def test_one_history_serves_data_sets_of_any_cutoff(spark, patients):
+    encounters = clean_encounters(feed(spark, "encounters", VISITS))
+    visits = visit_history(encounters).localCheckpoint()
+    for cutoff, until in (("2024-11-20", "2025-01-01"), ("2025-01-01", "2025-03-01"), ("2025-01-01", "2025-03-02")):
+        want = readmission_dataset(patients, encounters, cutoff, until).collect()
+        assert want and sorted(dataset_from_history(patients, visits, cutoff, until).collect()) == sorted(want)
+
+
 def test_split_is_exact_where_patients_repeat(spark):
     rows = [(f"p{i % 7}", i % 3 == 0, i) for i in range(100)]  # 34 and 66 rows of seven patients
     split = with_split(spark.createDataFrame(rows, "patient_id string, has_readmission boolean, i int")).collect()
