@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from functools import cached_property
 
 import pytest
 from pyspark.sql import Observation
@@ -12,6 +13,7 @@ from carelake.operators.confidence import misfit_counts, with_confidence
 from carelake.operators.cutoff import dataset_from_history, readmission_dataset, visit_history
 from carelake.operators.labels import NUMERIC_FEATURES, with_split
 from carelake.operators.training import feature_importance, model_score, risk_scores, train_readmission_model
+from carelake.plans import jobs
 from carelake.plans.readmission_models import quarter_start, quarterly_retraining, readmission_with_cutoff
 from carelake.sources.feeds import FEED_SCHEMAS
 from carelake.sources.tables import read_records
@@ -159,3 +161,13 @@ def test_importance_of_features_after_metrics_were_observed(spark, run):
 def test_saved_model_scores_patients_after_metrics_were_observed(spark, features, run):
     rows = model_score(spark, run[0], features).collect()
     assert len(rows) == 60 and all(0 <= r.probability <= 1 and r.prediction == (r.probability >= 0.5) for r in rows)
+
+
+def test_features_are_computed_once_for_training_and_scoring(spark, sf0001, monkeypatch):
+    computed, build = [], jobs.Layers.features.func
+    for layers in (jobs.Layers, jobs.ModelLayers):
+        monkeypatch.setattr(layers, "features", cached_property(lambda self: computed.append(1) or build(self)), raising=False)
+        layers.features.__set_name__(layers, "features")
+    monkeypatch.setattr(jobs, "_RUNS", {})
+    rows = jobs.model_readmission_predictions_job(spark, sf0001).collect()
+    assert len(computed) == 1 and rows and all(0 <= r.readmission_risk_score <= 1 for r in rows)
