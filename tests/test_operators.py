@@ -45,6 +45,18 @@ def test_ordered_sequence_equals_plain_window(spark):
         sorted(map(tuple, want.select(*cols).collect()), key=repr)
 
 
+def test_only_frequent_keys_are_split(spark):
+    df = _visits(spark).dropDuplicates(["k", "t", "id", "stop"])
+    columns = {"previous": {"prev_stop": "stop"}, "following": {"next_t": "t"}, "position": "pos"}
+    numbered = lambda rows_a_task: ordered_sequence(df, "k", "t", ["id", "stop"], **columns, rows_a_task=rows_a_task)
+    rows = {n: sorted(map(tuple, numbered(n).collect()), key=repr) for n in (0, 100, 1000)}  # all, "hot" alone, none split
+    assert rows[0] == rows[100] == rows[1000]
+    whole = numbered(1000)
+    whole.collect()
+    plan = whole._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count(" Window ") == 1  # the rows are put in order once, without a table of buckets
+
+
 def test_position_within_groups_is_exact(spark):
     rnd = random.Random(3)
     rows = [(rnd.choice(["g1"] * 8 + ["g2", None]), rnd.choice([0, 0, 0, 5, 7, 9]), f"p{i:04d}") for i in range(500)]
