@@ -6,15 +6,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.sources.tables import clustered_write, current_location, publish
+from carelake.operators.clean import OTHER_PATIENT
+from carelake.sources.tables import COMPRESSION, clustered_write, current_location, publish
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """``layout`` names the columns that most queries filter by; files cover narrow ranges of them."""
+    """``layout`` names the columns that most queries filter by; files cover narrow ranges of them.
+
+    ``unpublished`` columns are stored for later steps of a refresh only.
+    """
 
     comment: str
     layout: tuple[str, ...] = ()
+    unpublished: tuple[str, ...] = ()
 
 
 DATASETS = {
@@ -31,7 +36,7 @@ DATASETS = {
     "silver_organizations": Dataset("Hospitals and practices with tidy names, phones and revenue"),
     "silver_payers": Dataset("Insurers with tidy names, phones and amounts"),
     "silver_patient_demographics": Dataset("Patients with age, age band and demographic segment", ("age_group", "state")),
-    "silver_encounter_procedures": Dataset("Each visit with each of its procedures"),
+    "silver_encounter_procedures": Dataset("Each visit with each of its procedures", unpublished=(OTHER_PATIENT,)),
     "gold_patient_encounter_summary": Dataset("Visits, costs and first and last visit per patient", ("state", "gender")),
     "gold_patient_cost_analysis": Dataset("Spend, coverage and rank within the age band per patient", ("age_group", "state")),
     "gold_patient_journey": Dataset("Readmissions, gaps and pathway of care per patient", ("age_group", "state")),
@@ -53,12 +58,12 @@ def dataset_path(version: str, batch: str, name: str) -> str:
     return f"{version}/{layer}/{table}" if streamed else f"{batch}/{name}"
 
 
-def write_dataset(df: DataFrame, path: str, name: str) -> DataFrame:
-    """Write a dataset in its layout and read it back."""
+def write_dataset(df: DataFrame, path: str, name: str, in_ranges: bool = False) -> DataFrame:
+    """Write a dataset in its layout and read it back; ``in_ranges`` if its rows are dealt out that way already."""
     if DATASETS[name].layout:
-        clustered_write(df, path, list(DATASETS[name].layout))
+        clustered_write(df, path, list(DATASETS[name].layout), in_ranges=in_ranges)
     else:
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("compression", COMPRESSION).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -71,6 +76,6 @@ def publish_datasets(spark: SparkSession, target: str) -> DataFrame:
     batch = current_location(spark, version)
     columns = []
     for name, dataset in DATASETS.items():
-        publish(spark, name, dataset_path(version, batch, name), dataset.comment)
+        publish(spark, name, dataset_path(version, batch, name), dataset.comment, dataset.unpublished)
         columns += [(name, column, kind, dataset.comment) for column, kind in spark.table(name).dtypes]
     return spark.createDataFrame(columns, "dataset string, column_name string, data_type string, table_comment string")

@@ -37,21 +37,23 @@ def _write_batch(spark: SparkSession, version: str, batch: str, as_of) -> dict[s
     patients, encounters, procedures = (read(f"{version}/silver/{f}") for f in STREAMED_SILVER)
     organization_rules, payer_rules = Observation("silver_organizations"), Observation("silver_payers")
 
-    def written(name: str, df: DataFrame) -> DataFrame:
-        return write_dataset(df, dataset_path(version, batch, name), name)
+    def written(name: str, df: DataFrame, in_ranges: bool = False) -> DataFrame:
+        return write_dataset(df, dataset_path(version, batch, name), name, in_ranges)
 
     organizations = written("silver_organizations",
                             C.clean_organizations(read(f"{version}/bronze/organizations"), organization_rules))
     payers = written("silver_payers", C.clean_payers(read(f"{version}/bronze/payers"), payer_rules))
     people = written("silver_patient_demographics", C.patient_demographics(patients, as_of))
-    written("silver_encounter_procedures", C.encounter_procedures(encounters, procedures))
+    treatments = M.stored_treatments(written(
+        "silver_encounter_procedures", C.encounter_procedures(encounters, procedures, other_patient=True)))
     written("gold_patient_encounter_summary", M.patient_encounter_summary(encounters, patients))
     written("gold_patient_cost_analysis", M.patient_cost_analysis(encounters, procedures, people))
     journey = written("gold_patient_journey", M.patient_journey(M.encounter_sequence(encounters), people))
-    written("gold_organization_performance", M.organization_performance(organizations, encounters, procedures, people))
+    written("gold_organization_performance", M.organization_performance(
+        organizations, encounters, procedures, people, treatments))
     written("gold_payer_coverage", M.payer_coverage(encounters, payers, people))
-    written("gold_procedure_trends", M.procedure_trends(procedures, encounters))
-    written("gold_procedure_cost_analysis", M.procedure_cost_analysis(procedures, encounters))
+    written("gold_procedure_trends", M.procedure_trends_by_month(treatments), in_ranges=True)
+    written("gold_procedure_cost_analysis", M.treatment_costs(treatments))
     features = written("ml_readmission_features", FT.readmission_features(
         people, journey, FT.recent_activity(encounters, 5), as_of))
     written("ml_readmission_predictions", R.readmission_predictions(features, as_of, sort=False))

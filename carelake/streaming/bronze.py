@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from carelake.operators import clean as C
 from carelake.sources.feeds import FEED_SCHEMAS, TABLE_NAMES
-from carelake.sources.tables import append_record
+from carelake.sources.tables import COMPRESSION, append_record
 
 
 def stream_scan(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
@@ -45,7 +45,8 @@ def append_stream(df: DataFrame, path: str, checkpoint: str, partition_by: list[
     reports of a query, so they are gathered while it runs.
     """
     counted = df.observe("appended", F.count(F.lit(1)).alias("rows"))
-    writer = counted.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    writer = (counted.writeStream.format("parquet").option("compression", COMPRESSION)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if query_name:
@@ -109,13 +110,23 @@ def stream_silver(spark: SparkSession, bronze_path: str, feed: str, silver_path:
     """Stream a bronze table into its silver table under the dataset's row rules.
 
     Rule counts of each micro-batch come back in the progress report's
-    observed metrics (``silver_<feed>``).
+    observed metrics (``silver_<feed>``).  Visits and procedures are looked up
+    by the same keys in both tables, so each bronze file becomes a silver file
+    and no row is dealt out again.
     """
     schema = T.StructType(FEED_SCHEMAS[feed].fields + [T.StructField("ingestion_date", T.DateType())])
-    bronze = spark.readStream.schema(schema).parquet(bronze_path)
-    keys = ["Id", "STATE"] if feed == "patients" else FEED_LAYOUT[feed]
-    silver = SILVER_BUILDERS[feed](laid_out(bronze, keys), f"silver_{feed}")
-    return append_stream(silver, silver_path, checkpoint, query_name=f"silver_{feed}")
+    rows = spark.readStream.schema(schema).parquet(bronze_path)
+    if feed == "patients":
+        rows = laid_out(rows, ["Id", "STATE"])
+    # a file that counts as a full partition is not read together with others, whose keys may lie far off
+    cost = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(cost)
+    spark.conf.set(cost, spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    try:
+        return append_stream(SILVER_BUILDERS[feed](rows, f"silver_{feed}"), silver_path, checkpoint,
+                             query_name=f"silver_{feed}")
+    finally:
+        spark.conf.set(cost, before)
 
 
 def drop_resent_copies(stream: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from carelake.operators import marts as M
+from carelake.operators.clean import OTHER_PATIENT, clean_encounters, clean_organizations, clean_procedures, encounter_procedures
 from carelake.operators.marts import encounter_sequence, patient_journey
 from carelake.plans.incremental import refresh_changed_keys
 from carelake.plans.layers import Layers
@@ -11,7 +13,7 @@ from carelake.plans.datasets import DATASETS, publish_datasets
 from carelake.plans.refresh import refresh_all_layers
 from carelake.sources.feeds import FEED_SCHEMAS, FEEDS, feed_location
 from carelake.sources.tables import read_records
-from carelake.streaming.bronze import ingest_feed, stream_distinct_encounters
+from carelake.streaming.bronze import ingest_feed, stream_distinct_encounters, stream_silver
 from carelake.streaming.widening import streamed_rows, take_in_parts
 
 
@@ -132,3 +134,53 @@ def test_published_names_follow_each_refresh(spark, sf0001, tmp_path):
     assert len(names) == len(set(names))
     for name in set(names) & set(DATASETS):
         spark.sql(f"DROP VIEW {name}")
+
+
+def _clinic(spark):
+    """Made-up visits and procedures; some procedures name another patient, none, or no known visit."""
+    def feed(name, rows):
+        schema = FEED_SCHEMAS[name]
+        return spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema)
+
+    visits = [{"Id": f"v{i // 2 if i < 6 else i}", "PATIENT": f"p{i % 37:02d}" if i % 11 else None, "START": f"2025-0{1 + i % 3}-05T08:00:00Z",
+               "STOP": f"2025-0{1 + i % 3}-05T09:00:00Z", "ORGANIZATION": f"o{i % 4}", "ENCOUNTERCLASS": "inpatient",
+               "BASE_ENCOUNTER_COST": "10.00"} for i in range(200)]
+    treated = [{"START": None if i % 50 == 3 else f"2025-0{1 + i % 3}-05T08:10:00Z", "ENCOUNTER": f"v{i % 230}",
+                "PATIENT": None if i % 13 == 0 else f"p{(i % 230 + (i % 7 == 0)) % 37:02d}", "CODE": f"c{i % 5}", "DESCRIPTION": "x",
+                "BASE_COST": f"{i}.50"} for i in range(900)]
+    return feed("encounters", visits), feed("procedures", treated), feed("organizations", [{"Id": f"o{i}"} for i in range(5)])
+
+
+def test_stored_treatments_give_the_same_marts(spark, tmp_path):
+    encounters, procedures, organizations = _clinic(spark)
+    encounters, procedures, organizations = clean_encounters(encounters), clean_procedures(procedures), clean_organizations(organizations)
+    pairs = encounter_procedures(encounters, procedures, other_patient=True)
+    assert pairs.drop(OTHER_PATIENT).columns == encounter_procedures(encounters, procedures).columns
+    pairs.write.parquet(f"{tmp_path}/pairs")
+    treatments = M.stored_treatments(spark.read.parquet(f"{tmp_path}/pairs"))
+    people = spark.createDataFrame([(f"p{i:02d}", i, False) for i in range(37)], "patient_id string, age int, is_deceased boolean")
+    marts = {
+        "trends": (M.procedure_trends(procedures, encounters), M.procedure_trends_by_month(treatments)),
+        "costs": (M.procedure_cost_analysis(procedures, encounters), M.treatment_costs(treatments)),
+        "organizations": (M.organization_performance(organizations, encounters, procedures, people),
+                          M.organization_performance(organizations, encounters, procedures, people, treatments)),
+    }
+    for joined, stored in marts.values():
+        assert joined.dtypes == stored.dtypes
+        rows = [sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect()), key=repr)
+                for df in (joined, stored)]
+        assert rows[0] == rows[1] and rows[0]
+    for _, stored in (marts["trends"], marts["costs"]):
+        assert stored._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange ") == 1
+
+
+def test_silver_files_keep_the_ranges_of_bronze(spark, tmp_path):
+    _, procedures, _ = _clinic(spark)
+    for part in range(3):  # three loads, each with files of its own ranges
+        procedures.where(f"crc32(ENCOUNTER) % 3 = {part}").write.mode("append").parquet(f"{tmp_path}/in/raw_procedures.parquet")
+        ingest_feed(spark, f"{tmp_path}/in", "procedures", f"{tmp_path}/bronze", f"{tmp_path}/ck1", "2026-01-01")
+    report = stream_silver(spark, f"{tmp_path}/bronze", "procedures", f"{tmp_path}/silver", f"{tmp_path}/ck2")
+    assert report["appended_rows"] == report["observed"][0]["silver_procedures"]["rows"] == 900
+    files = lambda table, patient: sorted(map(tuple, spark.read.parquet(f"{tmp_path}/{table}").groupBy(F.input_file_name()).agg(
+        F.min(patient), F.max(patient), F.count(F.lit(1))).drop("input_file_name()").collect()), key=repr)
+    assert files("bronze", "PATIENT") == files("silver", "patient_id")
