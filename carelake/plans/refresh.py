@@ -16,11 +16,13 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
+from carelake.functions import id_digest
 from carelake.operators import clean as C
 from carelake.operators import features as FT
 from carelake.operators import marts as M
 from carelake.operators import risk as R
 from carelake.plans.datasets import DATASETS, dataset_path, write_dataset
+from carelake.session import setting
 from carelake.sources.feeds import FEEDS
 from carelake.sources.tables import current_location, new_version, switch_to
 from carelake.streaming.bronze import ingest_feed, stream_silver
@@ -40,6 +42,9 @@ def _write_batch(spark: SparkSession, version: str, batch: str, as_of) -> dict[s
     def written(name: str, df: DataFrame, in_ranges: bool = False) -> DataFrame:
         return write_dataset(df, dataset_path(version, batch, name), name, in_ranges)
 
+    def counted(df: DataFrame, key: str) -> DataFrame:  # for marts that only join by the key or count it
+        return df.withColumn(key, id_digest(key))
+
     organizations = written("silver_organizations",
                             C.clean_organizations(read(f"{version}/bronze/organizations"), organization_rules))
     payers = written("silver_payers", C.clean_payers(read(f"{version}/bronze/payers"), payer_rules))
@@ -48,14 +53,16 @@ def _write_batch(spark: SparkSession, version: str, batch: str, as_of) -> dict[s
         "silver_encounter_procedures", C.encounter_procedures(encounters, procedures, other_patient=True)))
     written("gold_patient_encounter_summary", M.patient_encounter_summary(encounters, patients))
     written("gold_patient_cost_analysis", M.patient_cost_analysis(encounters, procedures, people))
-    journey = written("gold_patient_journey", M.patient_journey(M.encounter_sequence(encounters), people))
+    visits = counted(encounters, "organization_id")
+    journey = written("gold_patient_journey", M.patient_journey(M.encounter_sequence(visits), people))
+    by_patient, persons = counted(encounters, "patient_id"), counted(people, "patient_id")
     written("gold_organization_performance", M.organization_performance(
-        organizations, encounters, procedures, people, treatments))
-    written("gold_payer_coverage", M.payer_coverage(encounters, payers, people))
+        organizations, by_patient, procedures, persons, treatments))
+    written("gold_payer_coverage", M.payer_coverage(by_patient, payers, persons))
     written("gold_procedure_trends", M.procedure_trends_by_month(treatments), in_ranges=True)
     written("gold_procedure_cost_analysis", M.treatment_costs(treatments))
     features = written("ml_readmission_features", FT.readmission_features(
-        people, journey, FT.recent_activity(encounters, 5), as_of))
+        people, journey, FT.recent_activity(visits, 5), as_of))
     written("ml_readmission_predictions", R.readmission_predictions(features, as_of, sort=False))
     return {"silver_organizations": organization_rules.get, "silver_payers": payer_rules.get}
 
@@ -72,14 +79,16 @@ def refresh_all_layers(spark: SparkSession, landing_dir: str, target: str, as_of
     if full or version is None:
         version = new_version(target)
     observed: dict[str, list | dict] = {}
+    batch_dir = f"{version}/batch-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:6]}"
     for feed in FEEDS:
         ingest_feed(spark, landing_dir, feed, f"{version}/bronze/{feed}", f"{version}/_checkpoints/bronze_{feed}", as_of)
-    for feed in STREAMED_SILVER:
-        rep = stream_silver(spark, f"{version}/bronze/{feed}", feed, f"{version}/silver/{feed}",
-                            f"{version}/_checkpoints/silver_{feed}")
-        observed[f"silver_{feed}"] = rep["observed"]
-    batch_dir = f"{version}/batch-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:6]}"
-    observed |= _write_batch(spark, version, batch_dir, as_of)
+    # times take 8 bytes instead of 12, and files tell their first and last ones
+    with setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+        for feed in STREAMED_SILVER:
+            rep = stream_silver(spark, f"{version}/bronze/{feed}", feed, f"{version}/silver/{feed}",
+                                f"{version}/_checkpoints/silver_{feed}")
+            observed[f"silver_{feed}"] = rep["observed"]
+        observed |= _write_batch(spark, version, batch_dir, as_of)
     counts = {name: spark.read.parquet(dataset_path(version, batch_dir, name)).count() for name in DATASETS}
     switch_to(spark, version, batch_dir)
     switch_to(spark, target, version)

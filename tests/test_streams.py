@@ -1,7 +1,9 @@
 """Streams append exactly once, and incremental refresh equals a full recompute."""
 
 import tempfile
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from carelake.operators import marts as M
@@ -184,3 +186,30 @@ def test_silver_files_keep_the_ranges_of_bronze(spark, tmp_path):
     files = lambda table, patient: sorted(map(tuple, spark.read.parquet(f"{tmp_path}/{table}").groupBy(F.input_file_name()).agg(
         F.min(patient), F.max(patient), F.count(F.lit(1))).drop("input_file_name()").collect()), key=repr)
     assert files("bronze", "PATIENT") == files("silver", "patient_id")
+
+
+def test_treatments_count_patients_by_short_digests(spark):
+    encounters, procedures, _ = _clinic(spark)
+    long_ids = lambda df: df.withColumn("PATIENT", F.concat("PATIENT", F.lit("-0000-4000-8000-00000000000000000")))
+    encounters, procedures = clean_encounters(long_ids(encounters)), clean_procedures(long_ids(procedures))
+    treatments = M.stored_treatments(encounter_procedures(encounters, procedures, other_patient=True))
+    joined = procedures.join(encounters.select("encounter_id"), "encounter_id")
+    counts = lambda df: df.agg(F.count("patient_id"), F.count_distinct("patient_id"), F.count(F.lit(1))).first()
+    assert counts(treatments) == counts(joined)
+    assert treatments.agg(F.max(F.octet_length("patient_id"))).first()[0] == 16
+
+
+def test_refreshed_tables_tell_their_range_of_times(spark, tmp_path):
+    encounters, procedures, organizations = _clinic(spark)
+    feeds = {"encounters": encounters, "procedures": procedures, "organizations": organizations}
+    for feed in FEEDS:
+        one = [("x", *[None] * (len(FEED_SCHEMAS[feed]) - 1))]
+        feeds.get(feed, spark.createDataFrame(one, FEED_SCHEMAS[feed])).write.parquet(f"{tmp_path}/in/raw_{feed}.parquet")
+    before = spark.conf.get("spark.sql.parquet.outputTimestampType")
+    _, run = refresh_all_layers(spark, f"{tmp_path}/in", f"{tmp_path}/out", "2026-01-01")
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == before
+    for folder, column in ((f"{run['version']}/silver/encounters", "encounter_start"),
+                           (f"{run['batch']}/silver_encounter_procedures", "procedure_start")):
+        groups = [pq.ParquetFile(file).metadata.row_group(0) for file in Path(folder).glob("*.parquet")]
+        columns = [g.column(i) for g in groups for i in range(g.num_columns) if g.column(i).path_in_schema == column]
+        assert columns and all(c.physical_type == "INT64" and c.statistics is not None for c in columns)
